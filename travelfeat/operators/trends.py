@@ -115,3 +115,21 @@ def trend_map_check(trends: DataFrame) -> DataFrame:
     return (rows.select(*TREND_KEY, issue.alias("issue"),
                         F.when(m.isNotNull(), total).alias("prob_sum"))
             .where(F.col("issue").isNotNull()))
+
+
+def upsert_trend_day(spark, stored_trends: DataFrame, search: DataFrame, day, path: str) -> DataFrame:
+    """Replace day ``day`` of the trend table at ``path`` with a rebuild from ``search``.
+
+    The table is seeded from ``stored_trends`` (distinct rows, by date_part)
+    on first use; afterwards only the partition of ``day`` is rewritten, with
+    dynamic partition overwrite, so other days stay as stored and a failed
+    write leaves the old day in place.
+    """
+    from travelfeat.functions.dates import as_date, date_lit
+    from travelfeat.sources.sinks import path_exists, write_partitions
+    d = date_lit(as_date(day))
+    if not path_exists(spark, path):
+        write_partitions(distinct_rows(stored_trends), path, "date_part")
+    rebuilt = sector_trend_build(search).where(F.col("date_part") == d)
+    write_partitions(rebuilt, path, "date_part")
+    return spark.read.parquet(path).select(*TREND_KEY, "sector_to_lob_probs")

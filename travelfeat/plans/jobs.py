@@ -349,3 +349,99 @@ def latest_profile_per_entity(spark, root):
     path = f"{table_root(spark)}/online/latest_profile"
     FV.publish_online(latest, path)
     return spark.read.parquet(path)
+
+
+# streaming ---------------------------------------------------------------
+
+def _stream_tag(spark, root):
+    """Streams are keyed by input folder and output root, so a run against
+    other inputs or another table root starts from a fresh checkpoint."""
+    import hashlib
+    return hashlib.sha1(f"{root}|{table_root(spark)}".encode()).hexdigest()[:12]
+
+
+def _stream_out(spark, root, name):
+    return f"{table_root(spark)}/streams/{name}/{_stream_tag(spark, root)}"
+
+
+def _stream_checkpoint(spark, root, name):
+    from travelfeat.session import checkpoint_root
+    return f"{checkpoint_root(spark)}/streams/{name}/{_stream_tag(spark, root)}"
+
+
+def _run_stream(spark, root, name, table, fn):
+    out = _stream_out(spark, root, name)
+    return fn(spark, root, out, glob=f"{table}.parquet", checkpoint=_stream_checkpoint(spark, root, name))
+
+
+def search_stream_rollup(spark, root):
+    from travelfeat.streaming import jobs as SJ
+    return _run_stream(spark, root, "search_stream_rollup", "search_contexts", SJ.search_stream_rollup)
+
+
+def hourly_search_windows(spark, root):
+    from travelfeat.streaming import jobs as SJ
+    return _run_stream(spark, root, "hourly_search_windows", "search_contexts", SJ.hourly_search_windows)
+
+
+def search_session_windows(spark, root):
+    from travelfeat.streaming import jobs as SJ
+    return _run_stream(spark, root, "search_session_windows", "search_contexts", SJ.search_session_windows)
+
+
+def booking_stream_dedupe(spark, root):
+    from travelfeat.streaming import jobs as SJ
+    return _run_stream(spark, root, "booking_stream_dedupe", "bookings", SJ.booking_stream_dedupe)
+
+
+def user_booking_state_upsert(spark, root):
+    from travelfeat.streaming import jobs as SJ
+    return _run_stream(spark, root, "user_booking_state_upsert", "bookings", SJ.user_booking_state_upsert)
+
+
+# ingest and table maintenance --------------------------------------------
+
+def search_ingest(spark, root):
+    from travelfeat.sources.ingest import search_ingest as ingest
+    from travelfeat.sources.tables import table_path
+    out = ingest(spark, table_path(root, "search_contexts"), f"{table_root(spark)}/ingest/search")
+    return out["accepted"].select(*read_table(spark, root, "search_contexts").columns)
+
+
+def profile_ingest(spark, root):
+    from travelfeat.sources.ingest import profile_ingest as ingest
+    from travelfeat.sources.tables import table_path
+    out = ingest(spark, table_path(root, "user_profiles"), f"{table_root(spark)}/ingest/profiles")
+    return out["accepted"].select(*read_table(spark, root, "user_profiles").columns, "conflict")
+
+
+def booking_ingest(spark, root):
+    from travelfeat.sources.ingest import booking_ingest as ingest
+    from travelfeat.sources.tables import table_path
+    out = ingest(spark, table_path(root, "bookings"), f"{table_root(spark)}/ingest/bookings")
+    return out.select("booking_id", "uuid", "profile_type", "lob_name", "booked_at", "booking_day",
+                      "travel_date", "source_city", "destination_city", "amount", "currency", "status",
+                      "pax_count")
+
+
+def trend_table_upsert(spark, root, day=RUN):
+    from travelfeat.operators.trends import upsert_trend_day
+    path = f"{table_root(spark)}/trend_store/{_stream_tag(spark, root)}"
+    return upsert_trend_day(spark, _t(spark, root, "sector_trends"), _t(spark, root, "search_contexts"),
+                            day, path)
+
+
+# propensity model ----------------------------------------------------------
+
+def propensity_label(spark, root):
+    from travelfeat.plans.model import propensity_label as label
+    return label(_users(spark, root), _t(spark, root, "bookings"), RUN)
+
+
+def propensity_model(spark, root):
+    from travelfeat.plans.model import train_and_score
+    features = user_features_0_1(spark, root)
+    labels = propensity_label(spark, root)
+    base = f"{table_root(spark)}/propensity/{_stream_tag(spark, root)}"
+    return train_and_score(features, labels, RUN, model_path=f"{base}/model",
+                           scores_path=f"{base}/scores")

@@ -43,3 +43,10 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: list[str
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path``, or an empty frame shaped like ``like`` when nothing was written."""
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], like.schema)
