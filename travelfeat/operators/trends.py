@@ -3,10 +3,10 @@ the location x lob x day trend table, its lob prior and its checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from travelfeat.functions.rows import broadcast_if_small, distinct_rows
+from travelfeat.functions.rows import distinct_rows
 
 USER = ["uuid", "profile_type"]
 TREND_KEY = ["last_location", "lob", "date_part"]
@@ -29,25 +29,27 @@ def lob_transition(search: DataFrame) -> DataFrame:
              .select("lob", "n_users", F.explode("lobs").alias("next_lob"))
              .where(F.col("lob") != F.col("next_lob")))
     counts = pairs.groupBy("lob", "next_lob").agg(F.sum("n_users").alias("users"))
-    totals = counts.groupBy("lob").agg(F.sum("users").alias("__total"))
-    return (counts.join(totals, "lob")
-            .select("lob", "next_lob", F.col("users").cast("bigint").alias("users"),
-                    (F.col("users") / F.col("__total")).alias("prob")))
+    # One row per lob pair: the per-lob total is a window over a frame
+    # bounded by the lob vocabulary squared.
+    total = F.sum("users").over(Window.partitionBy("lob"))
+    return counts.select("lob", "next_lob", F.col("users").cast("bigint").alias("users"),
+                         (F.col("users") / total).alias("prob"))
 
 
 def cross_lob_probs(users: DataFrame, transition: DataFrame) -> DataFrame:
     """Per user row: mean of the transition rows of the other lobs the user searched lately.
 
     The map depends only on (lob, last_searched_lobs), so it is computed once
-    per distinct combination and joined back; the transition table is bounded
-    by the lob vocabulary squared and broadcast behind that bound.
+    per distinct combination and joined back. The transition table is derived
+    data bounded by the lob vocabulary squared; adaptive execution broadcasts
+    it at run time once its measured size is known to be small.
     """
     combos = users.select("lob", "last_searched_lobs").where(
         F.col("last_searched_lobs").isNotNull()).distinct()
     searched = (combos.select("lob", "last_searched_lobs",
                               F.explode(F.array_distinct("last_searched_lobs")).alias("a"))
                 .where(F.col("a").isNotNull() & (F.col("a") != F.col("lob"))))
-    trans = broadcast_if_small(transition.select(F.col("lob").alias("a"), "next_lob", "prob"), 1_000_000)
+    trans = transition.select(F.col("lob").alias("a"), "next_lob", "prob")
     matched = searched.join(trans, "a")
     k = matched.groupBy("lob", "last_searched_lobs").agg(F.count_distinct("a").alias("__k"))
     sums = matched.groupBy("lob", "last_searched_lobs", "next_lob").agg(F.sum("prob").alias("__p"))

@@ -187,7 +187,9 @@ def user_trend_probs(users: DataFrame, trends: DataFrame, prior: DataFrame,
     The location is home, else last activity city, else last source city.
     The trend row for (location, lob, day) is taken when present with a
     non-null map, otherwise the lob prior of that day. When every user row is
-    of one day, the trend read is pruned to that day before the join.
+    of one day, the trend read is pruned to that day before the join. The
+    prior is derived data, so no broadcast hint is given: adaptive execution
+    broadcasts it once its measured size is below the threshold.
     """
     keys = ["last_location", "lob", "date_part"]
     t = trends
@@ -200,6 +202,6 @@ def user_trend_probs(users: DataFrame, trends: DataFrame, prior: DataFrame,
     p = p.select("lob", "date_part", F.col("prior").alias("__prior"))
     located = users.withColumn("last_location", last_location_column())
     joined = (located.join(t, keys, "left")
-              .join(broadcast_if_small(p, 100_000), ["lob", "date_part"], "left"))
+              .join(p, ["lob", "date_part"], "left"))
     return joined.withColumn("sector_to_lob_probs", F.coalesce("__trend", "__prior")).drop(
         "__trend", "__prior")

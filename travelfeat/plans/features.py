@@ -14,6 +14,7 @@ import datetime as _dt
 from dataclasses import dataclass, field
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,12 +79,18 @@ def search_features(search: DataFrame, tiers: DataFrame, run_date, start_date=No
     """All per-user search features of the window, one row per (uuid, profile_type).
 
     Every part is an aggregation keyed by (uuid, profile_type), so the joins
-    between them line up on the same hash partitioning.
+    between them line up on the same hash partitioning. The scoped rows feed
+    several branches; they are de-duplicated once and persisted (memory,
+    spilling to disk), so the window is scanned and shuffled once instead of
+    once per branch. A lost cached block is rebuilt from lineage.
     """
-    scoped = S.search_scope(search, run_date, start_date)
+    scoped = S.search_scope(search, run_date, start_date).persist(StorageLevel.MEMORY_AND_DISK)
     flights = S.flight_rows(scoped)
-    rollup = S.context_rollup(flights)
-    trips = S.open_trips(rollup)
+    # The roll-up and the trips each feed two branches; persisting them
+    # (one row per context / trip, far fewer than search rows) keeps each
+    # shuffle from being recomputed per branch.
+    rollup = S.context_rollup(flights).persist(StorageLevel.MEMORY_AND_DISK)
+    trips = S.open_trips(rollup).persist(StorageLevel.MEMORY_AND_DISK)
     lobs = S.lob_entropy_mode(scoped)
     activity = search_activity_counts(scoped)
     totals = S.user_funnel_totals(rollup)

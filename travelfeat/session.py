@@ -69,3 +69,18 @@ def table_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/travelfeat"
     return root.rstrip("/")
+
+
+def materialize(df, label: str = "frame"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes the frame a single
+    time (an RDD checkpoint recomputes its input to save it) and keeps the
+    result columnar, so later branches prune columns and push filters.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
