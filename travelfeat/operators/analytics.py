@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from travelfeat.functions.dates import epoch_millis_to_date, lead_bucket, utc_date
 from travelfeat.functions.lob import normalise_lob
 from travelfeat.functions.rows import distinct_rows
+from travelfeat.functions.stats import nearest_rank_quantiles
 from travelfeat.functions.text import status_norm
 from travelfeat.functions.dates import date_lit
 from travelfeat.operators.search import RUN_DATE, split_sector, window_bounds
@@ -33,20 +34,38 @@ def parse_travel_date(search: DataFrame) -> DataFrame:
                          epoch_millis_to_date(from_date).alias("travel_start"))
 
 
-def distinct_searchers_approx(search: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day and lob: HyperLogLog++ estimate of distinct searching users."""
+def distinct_searchers_sketches(search: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per day and lob: a mergeable HLL sketch of the searching uuids.
+
+    Sketches of days or lobs can be unioned later (``hll_union_agg``) for
+    weekly or all-lob dashboards without touching the feed again.
+    """
     return (search.groupBy("date_part", F.lower("lob_name").alias("lob"))
-            .agg(F.approx_count_distinct("uuid", rsd).alias("approx_users")))
+            .agg(F.hll_sketch_agg("uuid", lg_config_k).alias("uuid_sketch")))
+
+
+def distinct_searchers_approx(search: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per day and lob: estimated distinct searching users.
+
+    The sketch keeps exact coupons while a group is small and switches to
+    2^k registers (relative error about 1.04 / 2^(k/2), 0.8% at k = 14) for
+    large groups, so small groups are not distorted by register collisions.
+    """
+    sketches = distinct_searchers_sketches(search, lg_config_k)
+    return sketches.select("date_part", "lob",
+                           F.hll_sketch_estimate("uuid_sketch").alias("approx_users"))
 
 
 def hit_count_quantiles_approx(search: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per lob: exact row count and sketch-based p50 / p90 / p99 of hits per row."""
-    rows = distinct_rows(search).where(F.col("hit_counts").isNotNull())
-    out = rows.groupBy(F.lower("lob_name").alias("lob")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.percentile_approx("hit_counts", [0.5, 0.9, 0.99], accuracy).alias("__q"))
-    return out.select("lob", "n_rows", *[F.col("__q")[i].cast("bigint").alias(n)
-                                         for i, n in enumerate(["p50", "p90", "p99"])])
+    """Per lob: exact row count and p50 / p90 / p99 of hits per distinct row.
+
+    Small groups get exact nearest-rank values; large ones a bounded sketch.
+    """
+    rows = (distinct_rows(search).where(F.col("hit_counts").isNotNull())
+            .select(F.lower("lob_name").alias("lob"), "hit_counts"))
+    out = nearest_rank_quantiles(rows, ["lob"], "hit_counts", {"p50": 0.5, "p90": 0.9, "p99": 0.99},
+                                 accuracy=accuracy)
+    return out.select("lob", "n_rows", *[F.col(n).cast("bigint").alias(n) for n in ["p50", "p90", "p99"]])
 
 
 def heavy_hitter_sectors(search: DataFrame, share: float = 0.01) -> DataFrame:

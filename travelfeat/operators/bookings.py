@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from travelfeat.functions.dates import as_date, date_lit, month_start, utc_date
 from travelfeat.functions.lob import lob_pass1
+from travelfeat.functions.stats import nearest_rank_quantiles
 from travelfeat.functions.text import status_norm
 from travelfeat.operators.search import RUN_DATE
 
@@ -62,19 +63,18 @@ def booking_cancellation_rates(bookings: DataFrame) -> DataFrame:
 
 
 def booking_lead_quantiles(bookings: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per month and pass-1 lob: exact count and approximate p50 / p90 of days booked ahead.
+    """Per month and pass-1 lob: exact count and p50 / p90 of days booked ahead.
 
-    ``percentile_approx`` keeps a bounded sketch per group (rank error
-    1/accuracy), so a large group never has to be sorted in one task.
+    Small groups get exact nearest-rank values; large groups a
+    ``percentile_approx`` sketch (rank error 1/accuracy), so no large group
+    is ever sorted in one task.
     """
     b = confirmed_bookings(bookings).where(F.col("travel_date").isNotNull())
-    lead = F.datediff(F.col("travel_date"), utc_date(F.col("booked_at")))
-    out = (b.groupBy(month_start(F.col("booked_at")).alias("month"),
-                     lob_pass1(F.col("lob_name")).alias("lob"))
-           .agg(F.count(F.lit(1)).alias("n_rows"),
-                F.percentile_approx(lead, [0.5, 0.9], accuracy).alias("__q")))
-    return out.select("month", "lob", "n_rows", F.col("__q")[0].cast("int").alias("p50"),
-                      F.col("__q")[1].cast("int").alias("p90"))
+    rows = b.select(month_start(F.col("booked_at")).alias("month"),
+                    lob_pass1(F.col("lob_name")).alias("lob"),
+                    F.datediff(F.col("travel_date"), utc_date(F.col("booked_at"))).alias("lead"))
+    out = nearest_rank_quantiles(rows, ["month", "lob"], "lead", {"p50": 0.5, "p90": 0.9}, accuracy=accuracy)
+    return out.select("month", "lob", "n_rows", F.col("p50").cast("int"), F.col("p90").cast("int"))
 
 
 def booking_history_features(bookings: DataFrame, run_date=RUN_DATE, months: int = 6) -> DataFrame:
