@@ -235,3 +235,13 @@ def test_last_booking_as_of_excludes_same_day(spark):
     prof = spark.createDataFrame([profile_row(), profile_row(uuid="u2")], USER_PROFILES)
     got = {r.uuid: (r.last_booking_id, r.days_since, r.n_before) for r in B.last_booking_as_of(prof, bks).collect()}
     assert got == {"u1": (2, 3, 2), "u2": (None, None, 0)}
+
+
+def test_parse_date_text_rules(spark):
+    from travelfeat.functions.dates import parse_date_text, parse_number_date
+    texts = ["1659312000000", "2022-08-01 10:00:00", "2022-08-01", "0", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(parse_date_text(F.col("t"))).collect()] == [
+        "2022-08-01", "2022-08-01", "2022-08-01", "1970-01-01", None, None]
+    nums = spark.createDataFrame([(0,), (None,), (1659312000000,)], "n long")
+    assert [r[0] for r in nums.select(parse_number_date(F.col("n"))).collect()] == [None, None, "2022-08-01"]

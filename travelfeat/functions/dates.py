@@ -50,3 +50,23 @@ def lead_bucket(lead_days: Column, from_date: Column) -> Column:
 
 def month_start(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
+
+
+def parse_date_text(value: Column) -> Column:
+    """Date text 'yyyy-MM-dd' from a loosely typed date value.
+
+    Null, '' and numeric 0 give null; an all-digit string is epoch millis
+    (so the string '0' is 1970-01-01); other text is cut at the first space
+    ('2022-08-01 10:00:00' -> '2022-08-01'); a number is epoch millis.
+    """
+    text = value.cast("string")
+    millis_text = F.date_format(F.timestamp_millis(text.try_cast("bigint")), "yyyy-MM-dd")
+    return (F.when(value.isNull() | (text == ""), F.lit(None).cast("string"))
+            .when(text.rlike("^[0-9]+$"), millis_text)
+            .otherwise(F.split(text, " ").getItem(0)))
+
+
+def parse_number_date(value: Column) -> Column:
+    """Numeric variant of ``parse_date_text``: 0 and null give null, else epoch millis."""
+    return F.when(value.isNull() | (value == 0), F.lit(None).cast("string")).otherwise(
+        F.date_format(F.timestamp_millis(value.cast("bigint")), "yyyy-MM-dd"))
