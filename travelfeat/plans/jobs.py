@@ -445,3 +445,14 @@ def propensity_model(spark, root):
     base = f"{table_root(spark)}/propensity/{_stream_tag(spark, root)}"
     return train_and_score(features, labels, RUN, model_path=f"{base}/model",
                            scores_path=f"{base}/scores")
+
+
+# further jobs ----------------------------------------------------------------
+
+def user_search_features(spark, root):
+    """The per-user search block of the feature view on its own, for reuse by other views."""
+    return FV.search_features(_t(spark, root, "search_contexts"), _t(spark, root, "city_tiers"), RUN)
+
+
+def distinct_searchers_sketches(spark, root):
+    return A.distinct_searchers_sketches(_t(spark, root, "search_contexts"))
