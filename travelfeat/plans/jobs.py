@@ -160,7 +160,7 @@ def cross_lob_probs(spark, root):
 def sector_trend_build(spark, root):
     from travelfeat.sources.sinks import write_partitions
     built = TR.sector_trend_build(_t(spark, root, "search_contexts"))
-    path = f"{table_root(spark)}/sector_trends_built"
+    path = f"{table_root(spark)}/sector_trends_built/{_stream_tag(spark, root)}"
     write_partitions(built, path, "date_part")
     return spark.read.parquet(path).select("last_location", "lob", "date_part", "sector_to_lob_probs")
 
@@ -316,13 +316,13 @@ def user_features_0_1(spark, root):
 
 
 def feature_backfill(spark, root, start=_dt.date(2026, 2, 26), end=RUN):
-    path = f"{table_root(spark)}/user_features_0_1"
+    path = f"{table_root(spark)}/user_features_0_1/{_stream_tag(spark, root)}"
     USER_0_1.backfill(feature_inputs(spark, root), start, end, path)
     return FV.historical_features(spark, path, start, end)
 
 
 def historical_features(spark, root, start=_dt.date(2026, 2, 27)):
-    path = f"{table_root(spark)}/user_features_0_1"
+    path = f"{table_root(spark)}/user_features_0_1/{_stream_tag(spark, root)}"
     from travelfeat.sources.sinks import path_exists
     if not path_exists(spark, path):
         USER_0_1.backfill(feature_inputs(spark, root), start, RUN, path)
@@ -346,7 +346,7 @@ def feature_service(spark, root):
 def latest_profile_per_entity(spark, root):
     latest = FV.latest_per_entity(_t(spark, root, "user_profiles"), ["uuid", "profile_type", "lob"],
                                   tiebreak=["app_age"])
-    path = f"{table_root(spark)}/online/latest_profile"
+    path = f"{table_root(spark)}/online/latest_profile/{_stream_tag(spark, root)}"
     FV.publish_online(latest, path)
     return spark.read.parquet(path)
 
@@ -354,8 +354,8 @@ def latest_profile_per_entity(spark, root):
 # streaming ---------------------------------------------------------------
 
 def _stream_tag(spark, root):
-    """Streams are keyed by input folder and output root, so a run against
-    other inputs or another table root starts from a fresh checkpoint."""
+    """Stores and streams are keyed by input folder and output root, so a run
+    against other inputs starts from a fresh table and checkpoint."""
     import hashlib
     return hashlib.sha1(f"{root}|{table_root(spark)}".encode()).hexdigest()[:12]
 
@@ -404,21 +404,24 @@ def user_booking_state_upsert(spark, root):
 def search_ingest(spark, root):
     from travelfeat.sources.ingest import search_ingest as ingest
     from travelfeat.sources.tables import table_path
-    out = ingest(spark, table_path(root, "search_contexts"), f"{table_root(spark)}/ingest/search")
+    store = f"{table_root(spark)}/ingest/search/{_stream_tag(spark, root)}"
+    out = ingest(spark, table_path(root, "search_contexts"), store)
     return out["accepted"].select(*read_table(spark, root, "search_contexts").columns)
 
 
 def profile_ingest(spark, root):
     from travelfeat.sources.ingest import profile_ingest as ingest
     from travelfeat.sources.tables import table_path
-    out = ingest(spark, table_path(root, "user_profiles"), f"{table_root(spark)}/ingest/profiles")
+    store = f"{table_root(spark)}/ingest/profiles/{_stream_tag(spark, root)}"
+    out = ingest(spark, table_path(root, "user_profiles"), store)
     return out["accepted"].select(*read_table(spark, root, "user_profiles").columns, "conflict")
 
 
 def booking_ingest(spark, root):
     from travelfeat.sources.ingest import booking_ingest as ingest
     from travelfeat.sources.tables import table_path
-    out = ingest(spark, table_path(root, "bookings"), f"{table_root(spark)}/ingest/bookings")
+    store = f"{table_root(spark)}/ingest/bookings/{_stream_tag(spark, root)}"
+    out = ingest(spark, table_path(root, "bookings"), store)
     return out.select("booking_id", "uuid", "profile_type", "lob_name", "booked_at", "booking_day",
                       "travel_date", "source_city", "destination_city", "amount", "currency", "status",
                       "pax_count")
