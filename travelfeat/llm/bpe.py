@@ -73,7 +73,7 @@ class ByteBpe:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.encoder = ChunkEncoder(self._encode_chunks)
 
-    def _encode_chunks(self, chunks: list[str]) -> Iterator[list[int]]:
+    def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
         words = [[word.encode() for word in self.split(chunk)] for chunk in chunks]
         new = list({word for group in words for word in group if word not in self.ranks})
         merged = dict(zip(new, self.processor.encode([_characters(w) for w in new], num_threads=1)))
@@ -82,7 +82,7 @@ class ByteBpe:
             for word in group:
                 rank = self.ranks.get(word)  # a word that is a token needs no merges
                 ids += [i - 1 for i in merged[word]] if rank is None else [rank]
-            yield ids
+            yield np.array(ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a null."""

@@ -5,32 +5,34 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-import numpy as np
-
-# No token of a byte-level BPE with the usual split pattern crosses the place
-# between a visible character and a single space that another one follows.
-_SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
+# Unicode's white space; ``\s`` of ``re`` has four control characters more.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# A run of visible characters with the space before it, or the white space between such runs.
+# The usual split pattern of byte-level BPE always ends a token at these places.
+_CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]").findall
 
 
 class ChunkEncoder:
-    """Encodes texts with ``encode_many`` (strings to lists of ids), calling it once per new chunk.
+    """Encodes texts with ``encode_many`` (strings to ids), calling it once per new chunk.
+
+    Ids are little-endian unsigned 32-bit integers throughout.
 
     A text is cut where its tokens never meet, so the joined ids equal those
     of the whole text. At most ``remembered`` chunks stay in memory between
     calls.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable[list[int]]],
-                 remembered: int = 300_000):
+    def __init__(self, encode_many: Callable[[list[str]], Iterable[bytes]],
+                 remembered: int = 1_000_000):
         self.encode_many, self.remembered = encode_many, remembered
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; none for a null."""
+        """Ids of each text; none for a null."""
         if len(self.known) > self.remembered:
             self.known.clear()
-        cut = [_SAFE_CUT.split(text or "") for text in texts]
+        cut = [_CHUNKS(text or "") for text in texts]
         new = list(set().union(*cut) - self.known.keys())
-        self.known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode_many(new))))
+        self.known.update(zip(new, self.encode_many(new), strict=True))
         ids_of = self.known.__getitem__
         return [b"".join(map(ids_of, chunks)) for chunks in cut]

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -45,8 +46,21 @@ def text_encoder(tokenizer_file: str) -> ChunkEncoder:
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
-    return ChunkEncoder(lambda chunks: (
-        e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)))
+    encode = functools.partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    line_end = encode(["\n"])[0].ids
+    plain = re.compile(r" ?\S+").fullmatch
+
+    def encode_many(chunks: list[str]) -> Iterator[bytes]:
+        # One call for many words: a line end between them is a token of its own and joins none.
+        words = [chunk for chunk in chunks if plain(chunk)]
+        ids = np.array(encode(["\n".join([*words, ""])])[0].ids, "<u4")
+        ends = np.flatnonzero(ids == line_end[0])
+        data, starts = ids.tobytes(), np.append(0, ends + 1)
+        known = dict(zip(words, (data[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist()))))
+        for chunk in chunks:
+            yield known[chunk] if chunk in known else np.array(encode([chunk])[0].ids, "<u4").tobytes()
+
+    return ChunkEncoder(encode_many)
 
 
 def vocabulary_size(tokenizer_file: str) -> int:
