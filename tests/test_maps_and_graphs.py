@@ -288,11 +288,10 @@ def test_city_sector_rank(spark, folder):
         assert abs(got[k] - v) <= 1e-6 * v
 
 
-def test_iterative_rank_path_matches_dense(spark, monkeypatch):
+def test_rank_with_dangling_nodes(spark):
     # A made-up graph with a dangling node and a node without in-edges.
     edges = {("a", "b"): 2.0, ("b", "c"): 1.0, ("c", "a"): 1.0, ("c", "b"): 3.0, ("d", "a"): 1.0, ("b", "e"): 0.5}
     df = spark.createDataFrame([(s, d, w) for (s, d), w in edges.items()], "src string, dst string, w double")
-    monkeypatch.setattr(G, "DENSE_NODE_LIMIT", 0)
     got = {r.node: r.rank for r in G.stationary_rank(df).collect()}
     want = stationary({"a", "b", "c", "d", "e"}, edges)
     for k, v in want.items():

@@ -19,7 +19,7 @@ def folder(name):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_feature_view_rows_and_columns(spark, sf):
     df = jobs.user_features_0_1(spark, folder(sf))
-    scope = jobs.users_scope(spark, folder(sf))
+    scope = jobs.users_scope(spark, folder(sf)).select("uuid", "profile_type").distinct()
     assert df.count() == scope.count()
     for c in ["entropy_lobs", "count_trips_active_search", "search_ap_window", "home_tier",
               "cross_lob_probs", "sector_to_lob_probs", "max_hit_trip_active_search"]:
@@ -65,7 +65,7 @@ def test_backfill_then_history_and_service(spark):
     days = sorted(r[0] for r in stored.select("date_part").distinct().collect())
     assert days == [dt.date(2026, 2, 28), dt.date(2026, 3, 1)]
     one_day = stored.where(F.col("date_part") == dt.date(2026, 3, 1)).count()
-    assert one_day == jobs.users_scope(spark, root).count()
+    assert one_day == jobs.users_scope(spark, root).select("uuid", "profile_type").distinct().count()
     # Rerunning one day leaves the other day's rows unchanged.
     before = stored.where(F.col("date_part") == dt.date(2026, 2, 28)).count()
     jobs.feature_backfill(spark, root, start=dt.date(2026, 3, 1), end=dt.date(2026, 3, 1))

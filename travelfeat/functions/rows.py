@@ -1,4 +1,4 @@
-"""Row-level helpers: exact de-duplication and bounded broadcasts."""
+"""Row-level helpers: exact de-duplication."""
 
 from __future__ import annotations
 
@@ -63,13 +63,3 @@ def count_rows_per_distinct(df: DataFrame, count_name: str = "n_copies") -> Data
     originals = [F.first(c).alias(c) for c in df.columns if c not in keys]
     grouped = keyed.groupBy(*keys).agg(*originals, F.count(F.lit(1)).alias(count_name))
     return grouped.select(*df.columns, count_name)
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast hint only behind a proven row bound; otherwise leave it to the planner."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df

@@ -8,7 +8,7 @@ holding a large share of the input therefore never becomes one large list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -81,30 +81,16 @@ def multi_entropy(df: DataFrame, keys: list[str], values: dict[str, Column],
     return out.select(*keys, *values.keys(), *modes.keys(), *[f"__n_{n}" for n in values])
 
 
-def nearest_rank_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float],
-                           exact_limit: int = 1000, accuracy: int = 10_000) -> DataFrame:
-    """Per key: exact row count and, per quantile q, a value whose rank is near q * n.
+def nearest_rank_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Per key: row count ``n_rows`` and, per quantile q, the value of rank q * n (rounded, at least 1).
 
-    Groups of at most ``exact_limit`` rows get the exact nearest-rank value
-    (the sorted list is bounded by the limit). Larger groups use
-    ``percentile_approx``, whose rank error is at most n / accuracy, and
-    never collect their rows.
+    Rows are first counted per distinct value, so a large group is never
+    sorted, only its distinct values are. Rows without a value are left out.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    renamed = counts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "n_rows")
-    # Null keys form their own group, so the join back is null-safe.
-    cond = [df[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys]
-    routed = df.join(renamed, cond).drop(*[f"__k_{k}" for k in keys])
-    small = (routed.where(F.col("n_rows") <= exact_limit)
-             .groupBy(*keys).agg(F.first("n_rows").alias("n_rows"),
-                                 F.sort_array(F.collect_list(value)).alias("__vals")))
-    small = small.select(*keys, "n_rows", *[
-        F.element_at("__vals", F.greatest(F.lit(1), F.least(
-            F.col("n_rows").cast("int"), F.round(F.lit(q) * F.col("n_rows")).cast("int")))).alias(name)
-        for name, q in quantiles.items()])
-    large = (routed.where(F.col("n_rows") > exact_limit)
-             .groupBy(*keys).agg(F.first("n_rows").alias("n_rows"),
-                                 F.percentile_approx(value, list(quantiles.values()), accuracy).alias("__q")))
-    large = large.select(*keys, "n_rows", *[F.col("__q")[i].alias(name)
-                                            for i, name in enumerate(quantiles)])
-    return small.unionByName(large)
+    group = Window.partitionBy(*keys)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+    ranked = counts.withColumns({"__upto": F.sum("__c").over(group.orderBy(value)), "n_rows": F.sum("__c").over(group)})
+    at_rank = {name: F.col("__upto") >= F.greatest(F.lit(1), F.round(F.lit(q) * F.col("n_rows")))
+               for name, q in quantiles.items()}
+    return ranked.groupBy(*keys).agg(F.first("n_rows").alias("n_rows"), *[
+        F.min(F.when(reached, F.col(value))).alias(name) for name, reached in at_rank.items()])

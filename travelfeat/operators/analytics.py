@@ -56,15 +56,14 @@ def distinct_searchers_approx(search: DataFrame, lg_config_k: int = 14) -> DataF
                            F.hll_sketch_estimate("uuid_sketch").alias("approx_users"))
 
 
-def hit_count_quantiles_approx(search: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def hit_count_quantiles_approx(search: DataFrame) -> DataFrame:
     """Per lob: exact row count and p50 / p90 / p99 of hits per distinct row.
 
-    Small groups get exact nearest-rank values; large ones a bounded sketch.
+    Values are exact nearest ranks, taken from counts per distinct number of hits.
     """
     rows = (distinct_rows(search).where(F.col("hit_counts").isNotNull())
             .select(F.lower("lob_name").alias("lob"), "hit_counts"))
-    out = nearest_rank_quantiles(rows, ["lob"], "hit_counts", {"p50": 0.5, "p90": 0.9, "p99": 0.99},
-                                 accuracy=accuracy)
+    out = nearest_rank_quantiles(rows, ["lob"], "hit_counts", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
     return out.select("lob", "n_rows", *[F.col(n).cast("bigint").alias(n) for n in ["p50", "p90", "p99"]])
 
 

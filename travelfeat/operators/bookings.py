@@ -56,24 +56,22 @@ def booking_cancellation_rates(bookings: DataFrame) -> DataFrame:
                      lob_pass1(F.col("lob_name")).alias("lob"))
            .agg(F.count(F.lit(1)).alias("n_bookings"),
                 F.count(F.when(canc, F.lit(1))).alias("n_cancelled"),
-                (-F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), F.lit(0.0)))
+                F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), F.lit(0.0))
                 .alias("refunds")))
     return out.select("month", "lob", "n_bookings", "n_cancelled",
                       (F.col("n_cancelled") / F.col("n_bookings")).alias("cancel_rate"), "refunds")
 
 
-def booking_lead_quantiles(bookings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def booking_lead_quantiles(bookings: DataFrame) -> DataFrame:
     """Per month and pass-1 lob: exact count and p50 / p90 of days booked ahead.
 
-    Small groups get exact nearest-rank values; large groups a
-    ``percentile_approx`` sketch (rank error 1/accuracy), so no large group
-    is ever sorted in one task.
+    Values are exact nearest ranks, taken from counts per distinct lead time.
     """
     b = confirmed_bookings(bookings).where(F.col("travel_date").isNotNull())
     rows = b.select(month_start(F.col("booked_at")).alias("month"),
                     lob_pass1(F.col("lob_name")).alias("lob"),
                     F.datediff(F.col("travel_date"), utc_date(F.col("booked_at"))).alias("lead"))
-    out = nearest_rank_quantiles(rows, ["month", "lob"], "lead", {"p50": 0.5, "p90": 0.9}, accuracy=accuracy)
+    out = nearest_rank_quantiles(rows, ["month", "lob"], "lead", {"p50": 0.5, "p90": 0.9})
     return out.select("month", "lob", "n_rows", F.col("p50").cast("int"), F.col("p90").cast("int"))
 
 

@@ -10,20 +10,14 @@ checkpoint folder of the session.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travelfeat.session import ensure_checkpoint_dir
 
-# Graphs with at most this many nodes are solved by repeated squaring of the
-# damped transition matrix (at most this many squared entries per product).
-DENSE_NODE_LIMIT = 3000
-
 
-def stationary_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                    max_iter: int = 400, checkpoint_every: int = 5,
+def stationary_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
+                    max_iter: int = 400, checkpoint_every: int = 10,
                     node_name: str = "node", rank_name: str = "rank") -> DataFrame:
     """Rank of every node on an edge of ``edges(src, dst, w)``; ranks sum to 1.
 
@@ -38,41 +32,13 @@ def stationary_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
              .checkpoint())
     nodes = (weights.select(F.col("src").alias("node"))
              .union(weights.select(F.col("dst").alias("node"))).distinct().checkpoint())
-    n_nodes = nodes.count()
-    if n_nodes <= DENSE_NODE_LIMIT:
-        z = _series_by_doubling(probs, nodes, damping, tol)
-    else:
-        z = _series_by_iteration(probs, nodes, damping, tol, max_iter, checkpoint_every)
+    z = _series(probs, nodes, damping, tol, max_iter, checkpoint_every)
     total = z.agg(F.sum("z")).first()[0]
     return z.select(F.col("node").alias(node_name), (F.col("z") / F.lit(total)).alias(rank_name))
 
 
-def _series_by_doubling(probs: DataFrame, nodes: DataFrame, damping: float, tol: float) -> DataFrame:
-    """z = sum_{k < 2^J} A^k 1 with A = d P^T, by S_2m = S_m + A^m S_m and A^2m = (A^m)^2.
-
-    J rounds cover 2^J terms; the dropped tail is below d^(2^J) / (1 - d).
-    Used only below a node-count bound, since powers of A fill up to N^2 entries.
-    """
-    terms_needed = math.log(tol * (1 - damping)) / math.log(damping)
-    rounds = max(1, math.ceil(math.log2(max(terms_needed, 2.0))))
-    a = probs.select(F.col("dst").alias("row"), F.col("src").alias("col"),
-                     (F.col("p") * F.lit(damping)).alias("v")).checkpoint()
-    s = nodes.select("node", F.lit(1.0).alias("z"))
-    for _ in range(rounds):
-        pushed = (a.join(s, a["col"] == s["node"])
-                  .groupBy("row").agg(F.sum(F.col("v") * F.col("z")).alias("__in")))
-        s = (s.join(pushed, s["node"] == pushed["row"], "left")
-             .select("node", (F.col("z") + F.coalesce("__in", F.lit(0.0))).alias("z"))).checkpoint()
-        left = a.select("row", F.col("col").alias("mid"), F.col("v").alias("v1"))
-        right = a.select(F.col("row").alias("mid"), "col", F.col("v").alias("v2"))
-        a = (left.join(right, "mid").groupBy("row", "col")
-             .agg(F.sum(F.col("v1") * F.col("v2")).alias("v"))
-             .where(F.col("v") > 0)).checkpoint()
-    return s
-
-
-def _series_by_iteration(probs, nodes, damping, tol, max_iter, checkpoint_every) -> DataFrame:
-    """z by plain iteration z <- 1 + A z, checking the normalised shape every block."""
+def _series(probs, nodes, damping, tol, max_iter, checkpoint_every) -> DataFrame:
+    """z by iteration z <- 1 + A z, until its normalised shape stays the same over a block of steps."""
     z = nodes.select("node", F.lit(1.0).alias("z"))
     # z grows along the leading direction, but its normalised shape settles
     # at the rate of the damped second eigenvalue; stop once the normalised
@@ -91,6 +57,6 @@ def _series_by_iteration(probs, nodes, damping, tol, max_iter, checkpoint_every)
                           .agg(F.max(F.abs(F.col("z") / F.lit(total) - F.col("__z0") / F.lit(previous_total))
                                      / (F.col("z") / F.lit(total)))).first()[0])
                 if change is None or change < tol:
-                    break
+                    return z
             previous, previous_total = z, total
-    return z
+    raise RuntimeError(f"the rank has not converged after {max_iter} steps")

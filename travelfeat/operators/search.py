@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from travelfeat.functions.dates import as_date, date_lit, epoch_millis_to_date, lead_bucket
-from travelfeat.functions.rows import broadcast_if_small, distinct_rows
+from travelfeat.functions.rows import distinct_rows
 from travelfeat.functions.stats import entropy_and_mode, multi_entropy
 
 RUN_DATE = _dt.date(2026, 3, 1)
@@ -252,8 +252,8 @@ def lob_entropy_mode(scoped: DataFrame) -> DataFrame:
 
 def destination_tier(trips: DataFrame, tiers: DataFrame) -> DataFrame:
     """Add ``destination_tier`` (1, 2 from the tier table, else 3; null destination null)."""
-    dim = broadcast_if_small(tiers.select(F.col("city_code").alias("destination"),
-                                          F.col("tier").alias("__tier")).dropDuplicates(["destination"]))
+    dim = (tiers.select(F.col("city_code").alias("destination"), F.col("tier").alias("__tier"))
+           .dropDuplicates(["destination"]))
     tier = F.when(F.col("destination").isNull(), F.lit(None).cast("int")).otherwise(
         F.coalesce(F.col("__tier").try_cast("int"), F.lit(3)))
     return trips.join(dim, "destination", "left").withColumn("destination_tier", tier).drop("__tier")

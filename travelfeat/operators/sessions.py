@@ -19,16 +19,16 @@ GAP_MINUTES = 30
 
 def session_starts(times: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """(uuid, t) distinct visit times -> (uuid, t, session_start)."""
-    gap = gap_minutes * 60
-    secs = F.unix_seconds(F.col("t"))
-    visits = times.select("uuid", "t").distinct().withColumn("__b", F.floor(secs / gap))
+    gap = gap_minutes * 60 * 1_000_000
+    micros = F.unix_micros(F.col("t"))
+    visits = times.select("uuid", "t").distinct().withColumn("__b", F.expr(f"unix_micros(t) div {gap}"))
     in_bucket = Window.partitionBy("uuid", "__b").orderBy("t")
     visits = visits.withColumn("__prev", F.lag("t").over(in_bucket))
     last_of_bucket = (visits.groupBy("uuid", "__b").agg(F.max("t").alias("__prev_bucket_max"))
                       .withColumn("__b", F.col("__b") + 1))
     visits = visits.join(last_of_bucket, ["uuid", "__b"], "left")
     prev = F.coalesce("__prev", "__prev_bucket_max")
-    is_start = prev.isNull() | ((secs - F.unix_seconds(prev)) >= gap)
+    is_start = prev.isNull() | ((micros - F.unix_micros(prev)) >= gap)
     visits = visits.select("uuid", "t", F.to_date("t").alias("__day"),
                            F.when(is_start, F.col("t")).alias("__start"))
     running = (Window.partitionBy("uuid", "__day").orderBy("t")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from travelfeat.functions.dates import as_date, date_lit
 from travelfeat.functions.lob import LOB_CODES
-from travelfeat.functions.rows import broadcast_if_small, distinct_rows
+from travelfeat.functions.rows import distinct_rows
 from travelfeat.functions.text import int_from_text, round_half_up
 from travelfeat.operators.search import RUN_DATE
 from travelfeat.sources.tables import CITY_COUNTRY_CODE_COL, CITY_COUNTRY_COUNTRY_COL
@@ -61,10 +61,9 @@ def home_location_tier(users: DataFrame, mapper: DataFrame, tiers: DataFrame) ->
     """Join users to the country mapper (pairs, so a two-country city fans out)
     and classify the home city: named tier-1 city / 'INTL' / 'IN-OTHERS' as
     home_town, '1' / '2' / 'INTL' / '3' as home_tier."""
-    tier_dim = broadcast_if_small(tiers.select(F.col("city_code").alias("home_location"),
-                                               F.col("tier").alias("__tier"))
-                                  .dropDuplicates(["home_location"]))
-    joined = (users.join(broadcast_if_small(mapper), "home_location", "left")
+    tier_dim = (tiers.select(F.col("city_code").alias("home_location"), F.col("tier").alias("__tier"))
+                .dropDuplicates(["home_location"]))
+    joined = (users.join(mapper, "home_location", "left")
               .join(tier_dim, "home_location", "left"))
     foreign = F.col("country_code").isNotNull() & (F.col("country_code") != "IN")
     home_town = (F.when(F.col("__tier") == "1", F.col("home_location"))

@@ -14,16 +14,18 @@ import datetime as _dt
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelfeat.functions.dates import as_date, date_lit, epoch_millis_to_date, lead_bucket
+from travelfeat.functions.rows import row_key_columns
+from travelfeat.operators import bookings as B
 from travelfeat.operators import search as S
 from travelfeat.operators import trends as TR
 from travelfeat.operators import users as U
 from travelfeat.operators.analytics import search_activity_counts
-from travelfeat.sources.sinks import overwrite_table, write_partitions
+from travelfeat.session import materialize
+from travelfeat.sources.sinks import overwrite_table, path_exists, write_partitions
 
 ENTITY_KEYS = ["uuid", "profile_type"]
 BASE_IDENTIFIERS = ["uuid", "profile_type", "date_part"]
@@ -43,7 +45,8 @@ FEATURE_COLUMNS = [
     "entropy_source_active_search", "entropy_destination_active_search",
     "entropy_dates_active_search", "journey_type_active_search", "hit_counts_active_search",
     "funnel_depth_active_search", "if_booked_sector_active_search", "last_visit_time",
-    "max_hit_trip_active_search",
+    "max_hit_trip_active_search", "user_last_booked_recency", "avg_atv_last_3_months",
+    "count_bookings_last_3_months", "last_booked_lobs",
 ]
 
 # Further computed columns kept in the view.
@@ -66,6 +69,7 @@ class FeatureInputs:
     city_countries: DataFrame
     city_tiers: DataFrame
     sector_trends: DataFrame
+    bookings: DataFrame
 
 
 def one_country_per_city(mapper: DataFrame) -> DataFrame:
@@ -75,22 +79,28 @@ def one_country_per_city(mapper: DataFrame) -> DataFrame:
         F.coalesce(F.min("country_code"), F.lit(None).cast("string")).alias("country_code"))
 
 
-def search_features(search: DataFrame, tiers: DataFrame, run_date, start_date=None) -> DataFrame:
+def one_version_per_user(rows: DataFrame) -> DataFrame:
+    """One row per (uuid, profile_type, lob, date_part): of several versions the one with the highest
+    app_age, then by a hash of the row, so reruns agree."""
+    keys = [*ENTITY_KEYS, "lob", "date_part"]
+    others = [c for c in rows.columns if c not in keys]
+    comparable, columns = row_key_columns(rows)
+    latest = F.max_by(F.struct(*others), F.struct("app_age", F.xxhash64(*columns)))
+    return comparable.groupBy(*keys).agg(latest.alias("version")).select(*keys, "version.*").select(*rows.columns)
+
+
+def search_features(search: DataFrame, tiers: DataFrame, run_date, start_date=None, lob: str = "df") -> DataFrame:
     """All per-user search features of the window, one row per (uuid, profile_type).
 
     Every part is an aggregation keyed by (uuid, profile_type), so the joins
-    between them line up on the same hash partitioning. The scoped rows feed
-    several branches; they are de-duplicated once and persisted (memory,
-    spilling to disk), so the window is scanned and shuffled once instead of
-    once per branch. A lost cached block is rebuilt from lineage.
+    between them line up on the same hash partitioning. The scoped rows, the
+    roll-up and the trips feed several branches each, so they are written
+    once to shared storage instead of being computed once per branch.
     """
-    scoped = S.search_scope(search, run_date, start_date).persist(StorageLevel.MEMORY_AND_DISK)
-    flights = S.flight_rows(scoped)
-    # The roll-up and the trips each feed two branches; persisting them
-    # (one row per context / trip, far fewer than search rows) keeps each
-    # shuffle from being recomputed per branch.
-    rollup = S.context_rollup(flights).persist(StorageLevel.MEMORY_AND_DISK)
-    trips = S.open_trips(rollup).persist(StorageLevel.MEMORY_AND_DISK)
+    scoped = materialize(S.search_scope(search, run_date, start_date), "scoped")
+    flights = S.flight_rows(scoped, lob)
+    rollup = materialize(S.context_rollup(flights), "rollup")
+    trips = materialize(S.open_trips(rollup), "trips")
     lobs = S.lob_entropy_mode(scoped)
     activity = search_activity_counts(scoped)
     totals = S.user_funnel_totals(rollup)
@@ -115,7 +125,7 @@ def user_features_0_1(inputs: FeatureInputs, run_date=S.RUN_DATE, start_date=Non
     maps) is joined with the search features of [start_date, run_date).
     """
     run = as_date(run_date)
-    users = U.users_scope_rows(inputs.profiles, run, lob)
+    users = one_version_per_user(U.users_scope_rows(inputs.profiles, run, lob))
     mapper = one_country_per_city(U.city_country_mapper(inputs.city_countries))
     enriched = U.home_location_tier(users, mapper, inputs.city_tiers)
     fills = U.recency_fill_columns()
@@ -123,10 +133,13 @@ def user_features_0_1(inputs: FeatureInputs, run_date=S.RUN_DATE, start_date=Non
     enriched = enriched.withColumns({**U.last_searched_onehot_columns(), **fills})
     prior = TR.lob_prior(inputs.sector_trends.where(F.col("date_part") == date_lit(run)))
     enriched = U.user_trend_probs(enriched, inputs.sector_trends, prior, run)
-    transition = TR.lob_transition(inputs.search)
+    first, last = S.window_bounds(run, start_date)
+    transition = TR.lob_transition(inputs.search.where(
+        (F.col("date_part") >= date_lit(first)) & (F.col("date_part") < date_lit(last))))
     enriched = TR.cross_lob_probs(enriched, transition)
-    feats = search_features(inputs.search, inputs.city_tiers, run, start_date)
-    joined = enriched.join(feats, ENTITY_KEYS, "left")
+    feats = search_features(inputs.search, inputs.city_tiers, run, start_date, lob)
+    value = B.booking_value_3m(users, inputs.bookings, run)
+    joined = enriched.join(feats, ENTITY_KEYS, "left").join(value, ENTITY_KEYS, "left")
     from_date = F.col("from_date_active_search")
     ap = F.datediff(epoch_millis_to_date(from_date), F.col("date_part"))
     joined = joined.withColumns({
@@ -157,14 +170,22 @@ class FeatureView:
 
     def backfill(self, inputs, start, end, path: str) -> list[_dt.date]:
         """Compute every day of [start, end] and store each as its own partition."""
-        days = []
-        day = as_date(start)
-        while day <= as_date(end):
+        first = as_date(start)
+        days = [first + _dt.timedelta(days=k) for k in range((as_date(end) - first).days + 1)]
+        for day in days:
             write_partitions(self.run(inputs, day), path, self.timestamp_col)
-            days.append(day)
-            day += _dt.timedelta(days=1)
         return days
 
+    def complete(self, spark: SparkSession, inputs, start, end, path: str) -> None:
+        """Compute and store the days of [start, end] that the table at ``path`` has no row of."""
+        stored = set()
+        if path_exists(spark, path):
+            stored = {r[0] for r in spark.read.parquet(path).select(self.timestamp_col).distinct().collect()}
+        first = as_date(start)
+        for day in (first + _dt.timedelta(days=k) for k in range((as_date(end) - first).days + 1)):
+            if day not in stored:
+                self.backfill(inputs, day, day, path)
+
 
 def historical_features(spark: SparkSession, path: str, start_date, end_date=None) -> DataFrame:
     """Stored feature rows from ``start_date`` on (partition-pruned read)."""

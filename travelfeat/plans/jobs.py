@@ -303,7 +303,7 @@ def feature_inputs(spark, root) -> FV.FeatureInputs:
     return FV.FeatureInputs(
         search=_t(spark, root, "search_contexts"), profiles=_t(spark, root, "user_profiles"),
         city_countries=_t(spark, root, "city_countries"), city_tiers=_t(spark, root, "city_tiers"),
-        sector_trends=_t(spark, root, "sector_trends"))
+        sector_trends=_t(spark, root, "sector_trends"), bookings=_t(spark, root, "bookings"))
 
 
 USER_0_1 = FV.FeatureView(
@@ -323,9 +323,7 @@ def feature_backfill(spark, root, start=_dt.date(2026, 2, 26), end=RUN):
 
 def historical_features(spark, root, start=_dt.date(2026, 2, 27)):
     path = f"{table_root(spark)}/user_features_0_1/{_stream_tag(spark, root)}"
-    from travelfeat.sources.sinks import path_exists
-    if not path_exists(spark, path):
-        USER_0_1.backfill(feature_inputs(spark, root), start, RUN, path)
+    USER_0_1.complete(spark, feature_inputs(spark, root), start, RUN, path)
     return FV.historical_features(spark, path, start)
 
 
@@ -370,8 +368,9 @@ def _stream_checkpoint(spark, root, name):
 
 
 def _run_stream(spark, root, name, table, fn):
+    from travelfeat.sources.tables import table_path
     out = _stream_out(spark, root, name)
-    return fn(spark, root, out, glob=f"{table}.parquet", checkpoint=_stream_checkpoint(spark, root, name))
+    return fn(spark, table_path(root, table), out, checkpoint=_stream_checkpoint(spark, root, name))
 
 
 def search_stream_rollup(spark, root):

@@ -19,9 +19,10 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
     Dynamic partition overwrite stages the new files and swaps whole
     partition folders at commit, so other days are never touched and a
-    failed job leaves the previous partitions in place.
+    failed job leaves the previous partitions in place. Rows are gathered by
+    partition, and adaptive execution splits a large one over several tasks.
     """
-    (df.repartition(partition_col).write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 

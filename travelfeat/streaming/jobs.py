@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelfeat.functions.dates import utc_date
@@ -15,21 +15,16 @@ from travelfeat.session import checkpoint_root, ensure_utc
 from travelfeat.sources.sinks import path_exists, write_partitions
 from travelfeat.sources.tables import SCHEMAS
 
-# Visits arrive up to this many days after their own day (late rows).
-LATE_DAYS = 4
+# Files that one micro-batch reads; the rest follow in the next ones.
+FILES_PER_BATCH = 1_000
 STATE_BUCKETS = 256
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None,
-                glob: str | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` arriving in ``folder``."""
+def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the table at ``path``, a Parquet file or a folder in which part files arrive."""
     ensure_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(path))
 
 
 def run_merge_stream(stream: DataFrame, name: str, merge: Callable[[DataFrame, int], None],
@@ -50,21 +45,31 @@ def run_merge_stream(stream: DataFrame, name: str, merge: Callable[[DataFrame, i
 def row_digest(df: DataFrame) -> DataFrame:
     """Add ``row_digest``: SHA-256 of the whole row, maps compared by sorted entries."""
     keyed, keys = row_key_columns(df)
-    digest = F.sha2(F.to_json(F.struct(*[F.col(k) for k in keys])), 256)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(k) for k in keys]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
     return keyed.select(*df.columns, digest.alias("row_digest"))
 
 
-def store_new_rows(spark: SparkSession, batch: DataFrame, store: str) -> DataFrame:
-    """Append the batch's rows not yet stored to the row store (partitioned by
-    date_part) and return the new distinct rows. Only the batch's days are read."""
-    rows = row_digest(batch).dropDuplicates(["row_digest"])
+def _among(column: str, values: list) -> Column:
+    """Whether a column has one of the values, null included."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
+def store_new_rows(spark: SparkSession, batch: DataFrame, store: str, part: str, value: Column) -> DataFrame:
+    """Add the batch's rows that the row store lacks, and return all stored rows of the parts it touches.
+
+    The store is partitioned by column ``part``, which holds ``value``; only the
+    batch's parts are read. They are those of all its rows, new or not: a
+    batch that runs again after a stop may have stored its rows without
+    writing its result.
+    """
+    rows = row_digest(batch).dropDuplicates(["row_digest"]).withColumn(part, value)
+    parts = [r[0] for r in rows.select(part).distinct().collect()]
     if path_exists(spark, store):
-        days = [r[0] for r in rows.select("date_part").distinct().collect()]
-        stored = spark.read.parquet(store).where(F.col("date_part").isin(days)).select("row_digest")
+        stored = spark.read.parquet(store).where(_among(part, parts)).select("row_digest")
         rows = rows.join(stored, "row_digest", "left_anti")
-    rows = rows.checkpoint()
-    rows.write.mode("append").partitionBy("date_part").parquet(store)
-    return rows
+    rows.write.mode("append").partitionBy(part).parquet(store)
+    return spark.read.parquet(store).where(_among(part, parts))
 
 
 def _daily_rollup(rows: DataFrame) -> DataFrame:
@@ -73,8 +78,7 @@ def _daily_rollup(rows: DataFrame) -> DataFrame:
                  F.sum("hit_counts").alias("hits"), F.sum("total_bookings").alias("bookings")))
 
 
-def search_stream_rollup(spark: SparkSession, folder: str, out: str, glob: str | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
+def search_stream_rollup(spark: SparkSession, path: str, out: str, checkpoint: str | None = None) -> DataFrame:
     """Daily funnel totals per lob over the search stream, late rows included.
 
     Each micro-batch adds its new distinct rows to a row store and recomputes
@@ -84,14 +88,10 @@ def search_stream_rollup(spark: SparkSession, folder: str, out: str, glob: str |
     store, result = f"{out}/rows", f"{out}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = store_new_rows(spark, batch, store)
-        days = [r[0] for r in new.select("date_part").distinct().collect()]
-        if not days:
-            return
-        rows = spark.read.parquet(store).where(F.col("date_part").isin(days))
+        rows = store_new_rows(spark, batch, store, "date_part", F.col("date_part"))
         write_partitions(_daily_rollup(rows), result, "date_part")
 
-    run_merge_stream(read_stream(spark, folder, "search_contexts", glob=glob), "search_stream_rollup", merge, checkpoint)
+    run_merge_stream(read_stream(spark, path, "search_contexts"), "search_stream_rollup", merge, checkpoint)
     return spark.read.parquet(result).select("date_part", "lob", "n_rows", "n_users", "hits", "bookings")
 
 
@@ -105,36 +105,26 @@ def _hourly(rows: DataFrame) -> DataFrame:
                     "lob", "n_rows", "n_users", "hits", F.to_date("window_start").alias("window_day")))
 
 
-def hourly_search_windows(spark: SparkSession, folder: str, out: str, glob: str | None = None,
-                          checkpoint: str | None = None, late_days: int = LATE_DAYS) -> DataFrame:
+def hourly_search_windows(spark: SparkSession, path: str, out: str, checkpoint: str | None = None) -> DataFrame:
     """Rows, users and hits per lob in one-hour windows of visit time.
 
     The row store keeps every distinct row, so a window can be recounted
-    whenever a late row for it arrives. Per batch, the visit days touched are
-    recounted from the store partitions that can hold them (their own day up
-    to ``late_days`` later) and those day partitions of the result replaced.
+    whenever a row for it arrives, however late. The store is partitioned by
+    the day of the visit; a batch recounts the days that it touches and
+    replaces them in the result.
     """
     store, result = f"{out}/rows", f"{out}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("min_visit_start_time").isNotNull())
-        new = store_new_rows(spark, batch, store)
-        days = [r[0] for r in new.select(F.to_date("min_visit_start_time")).distinct().collect()]
-        if not days:
-            return
-        lo, hi = min(days), max(days)
-        rows = (spark.read.parquet(store)
-                .where((F.col("date_part") >= F.lit(lo))
-                       & (F.col("date_part") <= F.date_add(F.lit(hi), late_days)))
-                .where(F.to_date("min_visit_start_time").isin(days)))
+        rows = store_new_rows(spark, batch, store, "visit_day", F.to_date("min_visit_start_time"))
         write_partitions(_hourly(rows), result, "window_day")
 
-    run_merge_stream(read_stream(spark, folder, "search_contexts", glob=glob), "hourly_search_windows", merge, checkpoint)
+    run_merge_stream(read_stream(spark, path, "search_contexts"), "hourly_search_windows", merge, checkpoint)
     return spark.read.parquet(result).select("window_start", "window_end", "lob", "n_rows", "n_users", "hits")
 
 
-def search_session_windows(spark: SparkSession, folder: str, out: str, glob: str | None = None,
-                           checkpoint: str | None = None, buckets: int = 64) -> DataFrame:
+def search_session_windows(spark: SparkSession, path: str, out: str, checkpoint: str | None = None, buckets: int = 64) -> DataFrame:
     """30-minute-gap sessions per uuid, maintained as rows arrive.
 
     Sessions of the uuids a batch touches are recomputed from the row store
@@ -146,15 +136,11 @@ def search_session_windows(spark: SparkSession, folder: str, out: str, glob: str
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("min_visit_start_time").isNotNull())
-        new = store_new_rows(spark, batch, store)
-        touched = [r[0] for r in new.select(bucket).distinct().collect()]
-        if not touched:
-            return
-        rows = spark.read.parquet(store).where(bucket.isin(touched)).drop("row_digest")
+        rows = store_new_rows(spark, batch, store, "uuid_bucket", bucket).drop("row_digest", "uuid_bucket")
         sessions = search_sessions(rows, distinct_input=True).withColumn("uuid_bucket", bucket)
         write_partitions(sessions, result, "uuid_bucket")
 
-    run_merge_stream(read_stream(spark, folder, "search_contexts", glob=glob), "search_session_windows", merge, checkpoint)
+    run_merge_stream(read_stream(spark, path, "search_contexts"), "search_session_windows", merge, checkpoint)
     return spark.read.parquet(result).select("uuid", "session_start", "last_visit", "n_rows",
                                              "n_contexts", "hits")
 
@@ -162,8 +148,7 @@ def search_session_windows(spark: SparkSession, folder: str, out: str, glob: str
 BOOKING_COLUMNS = ["booking_id", "uuid", "lob_name", "booked_at", "amount", "status"]
 
 
-def booking_stream_dedupe(spark: SparkSession, folder: str, out: str, glob: str | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
+def booking_stream_dedupe(spark: SparkSession, path: str, out: str, checkpoint: str | None = None) -> DataFrame:
     """Append each booking once to a clean table partitioned by booking day.
 
     A redelivered booking is identical, so it falls on the same day; the
@@ -178,12 +163,11 @@ def booking_stream_dedupe(spark: SparkSession, folder: str, out: str, glob: str
             rows = rows.join(stored, "booking_id", "left_anti")
         rows.write.mode("append").partitionBy("booking_day").parquet(out)
 
-    run_merge_stream(read_stream(spark, folder, "bookings", glob=glob), "booking_stream_dedupe", merge, checkpoint)
+    run_merge_stream(read_stream(spark, path, "bookings"), "booking_stream_dedupe", merge, checkpoint)
     return spark.read.parquet(out).select(*BOOKING_COLUMNS)
 
 
-def user_booking_state_upsert(spark: SparkSession, folder: str, out: str, glob: str | None = None,
-                              checkpoint: str | None = None, buckets: int = STATE_BUCKETS) -> DataFrame:
+def user_booking_state_upsert(spark: SparkSession, path: str, out: str, checkpoint: str | None = None, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Keep one booking-state row per uuid, merged per batch of arriving bookings.
 
     State rows live in uuid-hash buckets; a batch rewrites only its buckets.
@@ -221,5 +205,5 @@ def user_booking_state_upsert(spark: SparkSession, folder: str, out: str, glob:
         write_partitions(merged, state, "uuid_bucket")
         fresh.select("booking_id", "uuid_bucket").write.mode("append").parquet(seen)
 
-    run_merge_stream(read_stream(spark, folder, "bookings", glob=glob), "user_booking_state_upsert", merge, checkpoint)
+    run_merge_stream(read_stream(spark, path, "bookings"), "user_booking_state_upsert", merge, checkpoint)
     return spark.read.parquet(state).select(*B.STATE_COLUMNS)
