@@ -23,8 +23,10 @@ STATE_BUCKETS = 256
 def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the table at ``path``, a Parquet file or a folder in which part files arrive."""
     ensure_utc(spark)
+    path = path.rstrip("/")
+    pattern = f"{path[:-1]}[{path[-1]}]"  # Spark takes a single file only if it is given as a pattern
     return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+            .parquet(pattern))
 
 
 def run_merge_stream(stream: DataFrame, name: str, merge: Callable[[DataFrame, int], None],
