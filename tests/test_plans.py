@@ -132,3 +132,10 @@ def test_propensity_model_scores(spark):
     if pos >= 50:
         assert auc([(r.score, r.label) for r in held]) >= 0.55
         assert abs(sum(r.score for r in held) / len(held) - pos / len(held)) <= 0.03
+
+
+def test_online_lookup_holds_the_run_dates_users(spark):
+    root = folder("odd")
+    published = jobs.online_user_features(spark, root)
+    users = jobs.users_scope(spark, root).select("uuid", "profile_type").distinct()
+    assert published.count() == published.select("uuid", "profile_type").distinct().count() == users.count()

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 def _comparable(col: Column, dt: T.DataType) -> Column:
     """An orderable stand-in for ``col``: maps become sorted entry arrays."""
     if isinstance(dt, T.MapType):
-        return F.array_sort(F.map_entries(col))
+        return F.sort_array(F.map_entries(col))
     if isinstance(dt, T.StructType):
         fields = [_comparable(col.getField(f.name), f.dataType).alias(f.name) for f in dt.fields]
         return F.when(col.isNull(), F.lit(None)).otherwise(F.struct(*fields))
@@ -42,6 +42,18 @@ def row_key_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return (df.withColumns(extra) if extra else df), keys
 
 
+def _only_plain_maps(df: DataFrame) -> bool:
+    """Whether maps occur as columns only, not inside structs, arrays or other maps."""
+    return not any(_has_map(f.dataType.valueType if isinstance(f.dataType, T.MapType) else f.dataType)
+                   for f in df.schema.fields)
+
+
+def _with_maps(df: DataFrame) -> list[Column]:
+    """The columns of ``df``, its maps rebuilt from their sorted entries: grouping then needs no second copy of them."""
+    return [F.map_from_entries(f"__cmp_{f.name}").alias(f.name) if isinstance(f.dataType, T.MapType) else F.col(f.name)
+            for f in df.schema.fields]
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact distinct rows, also for frames holding map columns.
 
@@ -52,6 +64,8 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     keyed, keys = row_key_columns(df)
     if keys == df.columns:
         return df.distinct()
+    if _only_plain_maps(df):
+        return keyed.select(*keys).distinct().select(*_with_maps(df))
     return keyed.dropDuplicates(keys).select(*df.columns)
 
 
@@ -60,6 +74,8 @@ def count_rows_per_distinct(df: DataFrame, count_name: str = "n_copies") -> Data
     keyed, keys = row_key_columns(df)
     if keys == df.columns:
         return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
+    if _only_plain_maps(df):
+        return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).select(*_with_maps(df), count_name)
     originals = [F.first(c).alias(c) for c in df.columns if c not in keys]
     grouped = keyed.groupBy(*keys).agg(*originals, F.count(F.lit(1)).alias(count_name))
     return grouped.select(*df.columns, count_name)

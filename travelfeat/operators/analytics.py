@@ -185,15 +185,19 @@ def search_to_booking_match(bookings: DataFrame, search: DataFrame, days: int =
          .select("booking_id", "uuid", F.col("source_city").alias("source"),
                  F.col("destination_city").alias("destination"), "booked_at"))
     source, destination = first_two_pieces(F.col("minimal_sc"))
-    s = (distinct_rows(search).where(F.col("min_visit_start_time").isNotNull())
+    lo = F.col("booked_at") - F.make_interval(days=F.lit(days))
+    b_days = b.withColumn("__day", F.explode(F.sequence(utc_date(lo), utc_date(F.col("booked_at")))))
+    # Searches that no booking can match leave before the costly comparison of whole rows.
+    near = b_days.select("uuid", "source", "destination", "__day").distinct()
+    searched = search.join(near, (search["uuid"] == near["uuid"]) & (source == near["source"])
+                           & (destination == near["destination"])
+                           & (utc_date(search["min_visit_start_time"]) == near["__day"]), "left_semi")
+    s = (distinct_rows(searched)
          .select("uuid", source.alias("source"), destination.alias("destination"),
                  "min_visit_start_time")
-         .where(F.col("source").isNotNull() & F.col("destination").isNotNull())
          .groupBy("uuid", "source", "destination", "min_visit_start_time")
          .agg(F.count(F.lit(1)).alias("__n"))
          .withColumn("__day", utc_date(F.col("min_visit_start_time"))))
-    lo = F.col("booked_at") - F.make_interval(days=F.lit(days))
-    b_days = b.withColumn("__day", F.explode(F.sequence(utc_date(lo), utc_date(F.col("booked_at")))))
     matched = (b_days.join(s, ["uuid", "source", "destination", "__day"])
                .where((F.col("min_visit_start_time") >= lo)
                       & (F.col("min_visit_start_time") <= F.col("booked_at"))))

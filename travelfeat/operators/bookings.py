@@ -120,6 +120,14 @@ def booking_value_3m(cohort_users: DataFrame, bookings: DataFrame, run_date=RUN_
         F.datediff(run, F.col("__last")).alias("user_last_booked_recency"))
 
 
+def days_since_booking_of_lob(bookings: DataFrame, lob: str, run_date=RUN_DATE) -> DataFrame:
+    """Per uuid: days from the latest confirmed booking of ``lob`` before the run date to that date."""
+    run = date_lit(as_date(run_date))
+    day = utc_date(F.col("booked_at"))
+    return (confirmed_bookings(bookings).where((lob_pass1(F.col("lob_name")) == lob) & (day < run))
+            .groupBy("uuid").agg(F.datediff(run, F.max(day)).alias("user_last_lob_booked_recency")))
+
+
 def last_booking_as_of(profiles: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per profile key and snapshot day: the user's latest confirmed booking strictly
     before that day, days since it and the number of earlier bookings.
@@ -155,20 +163,16 @@ def last_booking_as_of(profiles: DataFrame, bookings: DataFrame) -> DataFrame:
         F.coalesce("__cnt", F.lit(0)).cast("bigint").alias("n_before"))
 
 
-def booking_state(bookings: DataFrame) -> DataFrame:
-    """Current booking state per uuid: confirmed and cancelled counts and the
-    latest confirmed booking (ties to the larger id) with its pass-1 lob.
-
-    All parts are sums or maxima, so states of disjoint booking sets merge by
-    ``merge_booking_states`` in any order.
-    """
-    return booking_state_parts(unique_bookings(bookings)).select(*STATE_COLUMNS)
-
-
 STATE_COLUMNS = ["uuid", "n_confirmed", "n_cancelled", "last_booked_at", "last_booking_id", "last_lob"]
 
 
 def booking_state_parts(unique: DataFrame) -> DataFrame:
+    """Booking state per uuid: confirmed and cancelled counts and the latest
+    confirmed booking (ties to the larger id) with its pass-1 lob.
+
+    All parts are sums or maxima, so states of disjoint booking sets merge by
+    ``merge_booking_states`` in any order.
+    """
     status = status_norm(F.col("status"))
     conf = status == "CONFIRMED"
     latest = F.when(conf, F.struct("booked_at", "booking_id", lob_pass1(F.col("lob_name")).alias("lob")))

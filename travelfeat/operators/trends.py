@@ -3,13 +3,19 @@ the location x lob x day trend table, its lob prior and its checks."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from travelfeat.functions.dates import as_date, date_lit
 from travelfeat.functions.rows import distinct_rows
+from travelfeat.sources.sinks import current_partitions, read_partitions, write_partitions
 
 USER = ["uuid", "profile_type"]
 TREND_KEY = ["last_location", "lob", "date_part"]
+# Days, the first included, in which a searcher's next lobs count.
+TREND_DAYS = 7
 
 
 def lob_transition(search: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def cross_lob_probs(users: DataFrame, transition: DataFrame) -> DataFrame:
     return users.join(maps, ["lob", "last_searched_lobs"], "left")
 
 
-def sector_trend_build(search: DataFrame, days: int = 7) -> DataFrame:
+def sector_trend_build(search: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     """Location x lob x day: share of the day's searchers moving to each lob within a week.
 
     For a user active at (location L, lob a, day d) the targets are the
@@ -123,15 +129,13 @@ def upsert_trend_day(spark, stored_trends: DataFrame, search: DataFrame, day, pa
     """Replace day ``day`` of the trend table at ``path`` with a rebuild from ``search``.
 
     The table is seeded from ``stored_trends`` (distinct rows, by date_part)
-    on first use; afterwards only the partition of ``day`` is rewritten, with
-    dynamic partition overwrite, so other days stay as stored and a failed
-    write leaves the old day in place.
+    on first use; afterwards only ``day`` is replaced, also by a rebuild
+    without rows. A stop leaves either the old or the new day.
     """
-    from travelfeat.functions.dates import as_date, date_lit
-    from travelfeat.sources.sinks import path_exists, write_partitions
-    d = date_lit(as_date(day))
-    if not path_exists(spark, path):
+    if not current_partitions(spark, path):
         write_partitions(distinct_rows(stored_trends), path, "date_part")
-    rebuilt = sector_trend_build(search).where(F.col("date_part") == d)
-    write_partitions(rebuilt, path, "date_part")
-    return spark.read.parquet(path).select(*TREND_KEY, "sector_to_lob_probs")
+    first = as_date(day)
+    week = search.where(F.col("date_part").between(date_lit(first), date_lit(first + timedelta(days=TREND_DAYS - 1))))
+    rebuilt = sector_trend_build(week).where(F.col("date_part") == date_lit(first))
+    write_partitions(rebuilt, path, "date_part", [first])
+    return read_partitions(spark, path, "date_part").select(*TREND_KEY, "sector_to_lob_probs")

@@ -25,7 +25,7 @@ from travelfeat.operators import trends as TR
 from travelfeat.operators import users as U
 from travelfeat.operators.analytics import search_activity_counts
 from travelfeat.session import materialize
-from travelfeat.sources.sinks import overwrite_table, path_exists, write_partitions
+from travelfeat.sources.sinks import current_partitions, read_partitions, write_partitions
 
 ENTITY_KEYS = ["uuid", "profile_type"]
 BASE_IDENTIFIERS = ["uuid", "profile_type", "date_part"]
@@ -154,6 +154,23 @@ def user_features_0_1(inputs: FeatureInputs, run_date=S.RUN_DATE, start_date=Non
     return joined.select(*[c for c in wanted if c in joined.columns])
 
 
+def booking_features_0_1(profiles: DataFrame, bookings: DataFrame, run_date=S.RUN_DATE, lob: str = "df") -> DataFrame:
+    """The booking side of the cohort's features, one row per user, without bookings too.
+
+    Recent value and booked lobs, days since the last booking of any lob and
+    of the row's own lob, and the bookings per lob of the last six months.
+    """
+    run = as_date(run_date)
+    users = U.users_scope_rows(profiles, run, lob)
+    value = B.booking_value_3m(users, bookings, run)
+    history = B.booking_history_features(bookings, run).select("uuid", "lob_counts")
+    of_lob = B.days_since_booking_of_lob(bookings, lob, run)
+    return (value.join(history, "uuid", "left").join(of_lob, "uuid", "left")
+            .select(*ENTITY_KEYS, F.lit(lob).alias("lob"), date_lit(run).alias("date_part"),
+                    "count_bookings_last_3_months", "avg_atv_last_3_months", "last_booked_lobs",
+                    "user_last_booked_recency", "user_last_lob_booked_recency", "lob_counts"))
+
+
 @dataclass
 class FeatureView:
     """A named daily feature function and the table it is stored in."""
@@ -173,23 +190,27 @@ class FeatureView:
         first = as_date(start)
         days = [first + _dt.timedelta(days=k) for k in range((as_date(end) - first).days + 1)]
         for day in days:
-            write_partitions(self.run(inputs, day), path, self.timestamp_col)
+            write_partitions(self.run(inputs, day), path, self.timestamp_col, [day])
         return days
 
+    def publish(self, inputs, run_date, path: str) -> None:
+        """Replace the view's online lookup table with the rows of ``run_date``."""
+        if not self.online:
+            raise ValueError(f"feature view {self.name} is not served online")
+        write_partitions(self.run(inputs, run_date), path)
+
     def complete(self, spark: SparkSession, inputs, start, end, path: str) -> None:
-        """Compute and store the days of [start, end] that the table at ``path`` has no row of."""
-        stored = set()
-        if path_exists(spark, path):
-            stored = {r[0] for r in spark.read.parquet(path).select(self.timestamp_col).distinct().collect()}
+        """Compute and store the days of [start, end] that the table at ``path`` lacks."""
+        stored = current_partitions(spark, path)
         first = as_date(start)
         for day in (first + _dt.timedelta(days=k) for k in range((as_date(end) - first).days + 1)):
-            if day not in stored:
+            if str(day) not in stored:
                 self.backfill(inputs, day, day, path)
 
 
 def historical_features(spark: SparkSession, path: str, start_date, end_date=None) -> DataFrame:
     """Stored feature rows from ``start_date`` on (partition-pruned read)."""
-    df = spark.read.parquet(path).where(F.col("date_part") >= date_lit(as_date(start_date)))
+    df = read_partitions(spark, path, "date_part").where(F.col("date_part") >= date_lit(as_date(start_date)))
     if end_date is not None:
         df = df.where(F.col("date_part") <= date_lit(as_date(end_date)))
     return df
@@ -205,7 +226,6 @@ class FeatureService:
     name: str
     parts: list
     keys: list[str] = field(default_factory=lambda: ["uuid", "profile_type", "lob", "date_part"])
-    online_serving_enabled: bool = False
     description: str = ""
 
     def to_frame(self) -> DataFrame:
@@ -232,8 +252,3 @@ def latest_per_entity(df: DataFrame, keys: list[str], time_col: str = "date_part
     order = F.struct(F.col(time_col), *[F.col(c) for c in (tiebreak or [])])
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("__row"))
     return best.select(*keys, *[F.col("__row").getField(c).alias(c) for c in others]).select(*df.columns)
-
-
-def publish_online(df: DataFrame, path: str) -> None:
-    """Replace the online lookup table with ``df``."""
-    overwrite_table(df, path)

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from travelfeat.functions.rows import distinct_rows
 from travelfeat.operators import analytics as A
 from travelfeat.operators import bookings as B
 from travelfeat.operators import cohorts as C
@@ -23,7 +24,8 @@ from travelfeat.operators import trends as TR
 from travelfeat.operators import users as U
 from travelfeat.plans import features as FV
 from travelfeat.session import ensure_utc, table_root
-from travelfeat.sources.tables import read_table
+from travelfeat.sources.sinks import read_partitions, write_partitions
+from travelfeat.sources.tables import latest_snapshot, read_table
 
 RUN = S.RUN_DATE
 
@@ -158,11 +160,10 @@ def cross_lob_probs(spark, root):
 
 
 def sector_trend_build(spark, root):
-    from travelfeat.sources.sinks import write_partitions
     built = TR.sector_trend_build(_t(spark, root, "search_contexts"))
     path = f"{table_root(spark)}/sector_trends_built/{_stream_tag(spark, root)}"
     write_partitions(built, path, "date_part")
-    return spark.read.parquet(path).select("last_location", "lob", "date_part", "sector_to_lob_probs")
+    return read_partitions(spark, path, "date_part").select("last_location", "lob", "date_part", "sector_to_lob_probs")
 
 
 def trend_map_check(spark, root):
@@ -336,7 +337,6 @@ def feature_service(spark, root):
         parts=[(view, None),
                (value, ["count_bookings_last_3_months", "avg_atv_last_3_months",
                         "last_booked_lobs", "user_last_booked_recency"])],
-        online_serving_enabled=True,
         description="Cohort 0_1 features with recent booking value, for the propensity model.")
     return service.to_frame()
 
@@ -345,8 +345,23 @@ def latest_profile_per_entity(spark, root):
     latest = FV.latest_per_entity(_t(spark, root, "user_profiles"), ["uuid", "profile_type", "lob"],
                                   tiebreak=["app_age"])
     path = f"{table_root(spark)}/online/latest_profile/{_stream_tag(spark, root)}"
-    FV.publish_online(latest, path)
-    return spark.read.parquet(path)
+    write_partitions(latest, path)
+    return read_partitions(spark, path)
+
+
+def online_user_features(spark, root):
+    """The run date's feature rows in the lookup table of the view, which stays readable while it is replaced."""
+    path = f"{table_root(spark)}/online/{USER_0_1.name}/{_stream_tag(spark, root)}"
+    USER_0_1.publish(feature_inputs(spark, root), RUN, path)
+    return read_partitions(spark, path)
+
+
+def booking_features_0_1(spark, root):
+    return FV.booking_features_0_1(_t(spark, root, "user_profiles"), _t(spark, root, "bookings"), RUN)
+
+
+def latest_snapshot_read(spark, root, name="sector_trends"):
+    return distinct_rows(latest_snapshot(_t(spark, root, name)))
 
 
 # streaming ---------------------------------------------------------------

@@ -86,5 +86,6 @@ def train_and_score(features: DataFrame, labels: DataFrame, run_date,
         *USER, vector_to_array("probability")[1].alias("score"))
     if scores_path:
         from travelfeat.sources.sinks import write_partitions
-        write_partitions(scored.withColumn("run_date", date_lit(as_date(run_date))), scores_path, "run_date")
+        write_partitions(scored.withColumn("run_date", date_lit(as_date(run_date))), scores_path, "run_date",
+                         [as_date(run_date)])
     return scored

@@ -1,8 +1,17 @@
-"""Table writers: partition-replacing writes, key merges and versioned snapshots."""
+"""Table writers: partitions replaced in one step, and key merges.
+
+A replaceable table is a folder with ``data`` (one folder per write), ``columns``
+(an empty file that holds the schema) and ``writes`` (which write holds the
+current rows of each partition). Read it with ``read_partitions``.
+"""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -10,44 +19,75 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
+def write_partitions(df: DataFrame, path: str, column: str | None = None, values: list | None = None) -> None:
+    """Replace partitions of the table at ``path``: those that ``df`` has rows of, and those listed in ``values``.
 
-    Dynamic partition overwrite stages the new files and swaps whole
-    partition folders at commit, so other days are never touched and a
-    failed job leaves the previous partitions in place. Rows are gathered by
-    partition, and adaptive execution splits a large one over several tasks.
+    A listed value without rows becomes an empty partition. The rows go to a
+    folder of their own and take effect all at once, when one small file that
+    names them joins ``writes``; after a stop before that, readers still see
+    the old partitions. Files of replaced partitions stay on disk. Rows are
+    gathered by partition, and adaptive execution splits a large one over
+    several tasks. Without a ``column`` the table is replaced as a whole.
     """
-    (df.hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    spark = df.sparkSession
+    write = f"w{uuid.uuid4().hex}"
+    folder = f"{path}/data/write={write}"
+    df.limit(0).write.mode("ignore").parquet(f"{path}/columns")
+    if column is None:
+        df.write.parquet(folder)
+        filled = {None}
+    else:
+        df.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        written = spark.read.schema(df.schema).parquet(folder)
+        filled = {r[0] for r in written.select(F.col(column).cast("string")).distinct().collect()}
+    emptied = {None if v is None else str(v) for v in values or []} - filled
+    number = 1
+    if path_exists(spark, f"{path}/writes"):
+        number += spark.read.parquet(f"{path}/writes").agg(F.max("number")).first()[0] or 0
+    rows = [(value, value in filled, write, number) for value in filled | emptied]
+    (spark.createDataFrame(rows, "value string, filled boolean, write string, number long")
+     .coalesce(1).write.mode("append").parquet(f"{path}/writes"))
 
 
-def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: list[str],
-                    partition_col: str | None = None) -> None:
-    """Merge ``df`` into the table at ``path`` on ``key``: rows whose key is
-    already stored are skipped, new ones appended. Rerunning adds nothing.
-    """
-    new = df
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*key)
-        new = df.join(stored, key, "left_anti")
-    writer = new.write.mode("append")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+def current_partitions(spark: SparkSession, path: str) -> dict:
+    """The table's partitions by value (as text): the write that holds the rows, or None for an empty partition."""
+    if not path_exists(spark, f"{path}/writes"):
+        return {}
+    latest = F.max_by(F.when(F.col("filled"), F.col("write")), F.struct("number", "write"))
+    return dict(spark.read.parquet(f"{path}/writes").groupBy("value").agg(latest).collect())
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def read_partitions(spark: SparkSession, path: str, column: str | None = None) -> DataFrame:
+    """The current rows of a table that ``write_partitions`` has written by ``column``.
+
+    Only the folders of current partitions are listed and read.
+    """
+    schema = spark.read.parquet(f"{path}/columns").schema
+    folders = []
+    for value, write in current_partitions(spark, path).items():
+        if write is not None:
+            part = "" if column is None else f"/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+            folders.append(f"{path}/data/write={write}{part}")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*folders).select(*schema.names)
 
 
-def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The table at ``path``, or an empty frame shaped like ``like`` when nothing was written."""
+def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: list[str], partition_col: str) -> None:
+    """Merge ``df`` into the table at ``path`` on ``key``: rows whose key is
+    already stored are skipped, new ones appended. Rerunning adds nothing.
+
+    A row that comes again has its old ``partition_col``, so only the
+    partitions that ``df`` touches are searched for stored keys.
+    """
+    new = df
     if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], like.schema)
+        touched = df.select(partition_col).distinct()
+        stored = spark.read.parquet(path).select(*key, partition_col)
+        stored = stored.join(F.broadcast(touched), stored[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+        new = df.join(stored.select(*key), key, "left_anti")
+    new.write.mode("append").partitionBy(partition_col).parquet(path)

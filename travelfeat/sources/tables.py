@@ -8,6 +8,7 @@ missing or retyped column fails fast instead of turning into silent nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, L, D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
@@ -130,3 +131,13 @@ def read_path(spark: SparkSession, path: str, name: str, check: bool = True) ->
     if check:
         check_schema(spark.read.parquet(path).schema, declared, path)
     return spark.read.schema(declared).parquet(path)
+
+
+def latest_snapshot(df: DataFrame, time_col: str = "date_part") -> DataFrame:
+    """Rows of the newest snapshot of a dated table.
+
+    The newest date is read first, from that column alone, so that the scan of the rows
+    skips all other partitions and row groups. A table without dates gives no rows.
+    """
+    newest = df.agg(F.max(time_col)).first()[0]
+    return df.where(F.col(time_col) == F.lit(newest))

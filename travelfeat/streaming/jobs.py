@@ -12,7 +12,7 @@ from travelfeat.functions.rows import row_key_columns
 from travelfeat.operators import bookings as B
 from travelfeat.operators.sessions import search_sessions
 from travelfeat.session import checkpoint_root, ensure_utc
-from travelfeat.sources.sinks import path_exists, write_partitions
+from travelfeat.sources.sinks import current_partitions, path_exists, read_partitions, write_partitions
 from travelfeat.sources.tables import SCHEMAS
 
 # Files that one micro-batch reads; the rest follow in the next ones.
@@ -94,7 +94,7 @@ def search_stream_rollup(spark: SparkSession, path: str, out: str, checkpoint: s
         write_partitions(_daily_rollup(rows), result, "date_part")
 
     run_merge_stream(read_stream(spark, path, "search_contexts"), "search_stream_rollup", merge, checkpoint)
-    return spark.read.parquet(result).select("date_part", "lob", "n_rows", "n_users", "hits", "bookings")
+    return read_partitions(spark, result, "date_part").select("date_part", "lob", "n_rows", "n_users", "hits", "bookings")
 
 
 def _hourly(rows: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def hourly_search_windows(spark: SparkSession, path: str, out: str, checkpoint:
         write_partitions(_hourly(rows), result, "window_day")
 
     run_merge_stream(read_stream(spark, path, "search_contexts"), "hourly_search_windows", merge, checkpoint)
-    return spark.read.parquet(result).select("window_start", "window_end", "lob", "n_rows", "n_users", "hits")
+    return read_partitions(spark, result, "window_day").select("window_start", "window_end", "lob", "n_rows", "n_users", "hits")
 
 
 def search_session_windows(spark: SparkSession, path: str, out: str, checkpoint: str | None = None, buckets: int = 64) -> DataFrame:
@@ -143,8 +143,8 @@ def search_session_windows(spark: SparkSession, path: str, out: str, checkpoint:
         write_partitions(sessions, result, "uuid_bucket")
 
     run_merge_stream(read_stream(spark, path, "search_contexts"), "search_session_windows", merge, checkpoint)
-    return spark.read.parquet(result).select("uuid", "session_start", "last_visit", "n_rows",
-                                             "n_contexts", "hits")
+    return read_partitions(spark, result, "uuid_bucket").select("uuid", "session_start", "last_visit", "n_rows",
+                                                              "n_contexts", "hits")
 
 
 BOOKING_COLUMNS = ["booking_id", "uuid", "lob_name", "booked_at", "amount", "status"]
@@ -183,13 +183,15 @@ def user_booking_state_upsert(spark: SparkSession, path: str, out: str, checkpoi
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = B.unique_bookings(batch).withColumn("uuid_bucket", bucket)
         if path_exists(spark, seen):
-            fresh = fresh.join(spark.read.parquet(seen).select("booking_id"), "booking_id", "left_anti")
+            buckets_now = [r[0] for r in fresh.select("uuid_bucket").distinct().collect()]
+            known = spark.read.parquet(seen).where(_among("uuid_bucket", buckets_now)).select("booking_id")
+            fresh = fresh.join(known, "booking_id", "left_anti")
         fresh = fresh.checkpoint()
         touched = [r[0] for r in fresh.select("uuid_bucket").distinct().collect()]
         if not touched:
             return
-        if path_exists(spark, state):
-            current = spark.read.parquet(state).where(F.col("uuid_bucket").isin(touched))
+        if current_partitions(spark, state):
+            current = read_partitions(spark, state, "uuid_bucket").where(F.col("uuid_bucket").isin(touched))
         else:
             current = None
         update = B.booking_state_parts(fresh)
@@ -203,9 +205,8 @@ def user_booking_state_upsert(spark: SparkSession, path: str, out: str, checkpoi
                       .join(update.select("uuid", F.lit(True).alias("__upd")), "uuid", "left"))
             merged = merged.select(*B.STATE_COLUMNS, F.when(F.col("__upd"), F.lit(batch_id))
                                    .otherwise(F.col("__old")).alias("applied_batch"))
-        merged = merged.withColumn("uuid_bucket", bucket).checkpoint()
-        write_partitions(merged, state, "uuid_bucket")
-        fresh.select("booking_id", "uuid_bucket").write.mode("append").parquet(seen)
+        write_partitions(merged.withColumn("uuid_bucket", bucket), state, "uuid_bucket")
+        fresh.select("booking_id", "uuid_bucket").write.mode("append").partitionBy("uuid_bucket").parquet(seen)
 
     run_merge_stream(read_stream(spark, path, "bookings"), "user_booking_state_upsert", merge, checkpoint)
-    return spark.read.parquet(state).select(*B.STATE_COLUMNS)
+    return read_partitions(spark, state, "uuid_bucket").select(*B.STATE_COLUMNS)
