@@ -24,6 +24,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()  # a Python worker lives on after its task
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

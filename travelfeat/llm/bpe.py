@@ -25,6 +25,9 @@ from travelfeat.llm.chunks import ChunkEncoder
 # How texts are split before any merge; part of the vocabulary's definition.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# Words that a Python worker keeps between batches, about 50 MB; it lives on after its task.
+REMEMBERED = 200_000
+
 # Bytes stand as the characters from U+4E00 on, which no rule of sentencepiece touches.
 _FIRST = 0x4E00
 _AS_CHARACTERS = {byte: chr(_FIRST + byte) for byte in range(256)}
@@ -71,7 +74,7 @@ class ByteBpe:
         self.pieces = [token for token, _ in sorted(self.ranks.items(), key=lambda item: item[1])]
         self.processor = SentencePieceProcessor(model_proto=sentencepiece_model(self.ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.encoder = ChunkEncoder(self._encode_chunks)
+        self.encoder = ChunkEncoder(self._encode_chunks, REMEMBERED)
 
     def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
         words = [[word.encode() for word in self.split(chunk)] for chunk in chunks]
