@@ -31,6 +31,22 @@ def test_the_article_is_kept_and_the_rest_left_out(spark):
     assert html_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_hosts_with_several_templates_and_names_of_single_pages(spark):
+    """No template has most of the pages, titles are ids, and the word list knows none of the other boxes."""
+    containers = ['<div class="{0} text-box" id="{1}">', '<section class="{0} long-read" id="{1}">', '<div class="{0}"><div id="{1}">',
+                  '<main id="{1}">', '<article class="{0}" id="{1}">']
+    pages, texts = [], {}
+    for i in range(60):
+        title = "".join(chr(97 + int(d)) for d in str(1000 + i))
+        # Every sixth article is shorter than the boxes around it.
+        texts[i] = f"Story {title}" + " with a few more words" * (0 if i % 6 == 0 else 30)
+        box = containers[i % 5].format(("city", "land", "sea")[i % 3], title)
+        pages.append((i, "http://many.example/x", f"<body><div class='latest'><p>{'Other things to see here. ' * 4}</p></div>{box}"
+                      f"<p>{texts[i]}</p></div></div></section></main></article><div class='hint'><p>Mind the step</p></div></body>"))
+    found = html_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == texts
+
+
 def test_archives_hold_equal_payloads_once(spark, tmp_path):
     pages = [(5, "http://a.example/ü?q=1 2", "same"), (3, None, "same"), (9, "http://b.example", "same"), (4, "x", None),
              (6, "y", ""), (7, "z", "Only\r\n\r\none 漢字"), (8, "long", "long " * 500_000), (1, "s", "tiny"), (2, "s", "tiny")]

@@ -1,10 +1,12 @@
 """Main text of web pages by container paths that the pages of a host agree on.
 
-Pages of one host share templates. Each page scores its own containers; the
-scores are summed per host and path (tags with their classes, numbers taken
-out), and the page's text is then taken from the best path of its host that
-the page has. One odd page can't mislead its host, and a short page profits
-from the others.
+Pages of one host share templates. Each page scores its own containers and
+votes for the best one. A path (tags with their classes and ids) is rated by
+how often it is the best of the pages that have it, so neither a rare template
+nor a container around several templates gains or loses by its number of
+pages. A page's text comes from its container with the best rating and score
+together: one odd page can't mislead its host, and a short page profits from
+the others.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from travelfeat.llm.storage import staged
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>",
     re.S)
@@ -47,6 +51,9 @@ _CONTENT = re.compile(r"^(?:article|body|content|entry|main|post|story|text)$")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SPACE = re.compile(r"\s+")
 
+# What a page's own scores count beside the rating of its host, which is 0 to 1.
+OWN_SHARE = 0.3
+
 
 @dataclass
 class Element:
@@ -134,49 +141,97 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
         above = open_elements[-1]
         names, hidden = _attributes(rest) if rest else ("", False)
         inside = any(e.tag in ("article", "main") for e in open_elements)
-        classes = ".".join(sorted({re.sub(r"\d+", "", n) for n in names.split()} - {""}))
+        classes = ".".join(sorted({re.sub(r"[\d.>]+", "", n) for n in names.split()} - {""}))
         path = f"{above.path}>{tag}" + f".{classes}" * bool(classes) if tag in _CONTAINERS else above.path
         open_elements.append(Element(tag, path, above.left_out or _boilerplate(tag, names, hidden, inside)))
     add(page[at:])
     yield from block()
 
 
-def score_containers(page: str | None) -> dict[str, float]:
-    """How much each container of a page looks like the article.
+def score_containers(found: list[tuple[tuple[str, ...], str, int]]) -> dict[str, float]:
+    """How much each container around a page's blocks looks like the article; the best one has 1.
 
     A block counts by its characters outside links, in full for the
     container right around it and less for each one further out. Containers
     that are named like an article count more.
     """
     scores: dict[str, float] = defaultdict(float)
-    for around, text, linked in blocks(page):
-        weight = (len(text) - 2 * linked) ** 1.0 if len(text) > 2 * linked else 0.0
+    for around, text, linked in found:
+        weight = max(0, len(text) - 2 * linked)
         for steps, path in enumerate(reversed(around)):
             last = path.rpartition(">")[2].lower()
             named = any(map(_CONTENT.match, re.findall(r"[a-z]+", last))) and not last.startswith("body")
             scores[path] += weight * 0.7 ** steps * (1.6 if named else 1)
-    return {path: score for path, score in scores.items() if score > 0}
+    best = max(scores.values(), default=0) or 1
+    return {path: score / best for path, score in scores.items()}
+
 
+def shared_path(path: str, names: set[str]) -> str:
+    """``path`` with only those classes and ids that are in ``names``."""
+    steps = (step.split(".") for step in path.split(">"))
+    return ">".join(".".join([tag, *(n for n in own if n in names)]) for tag, *own in steps)
 
-def extract(page: str | None, ranked: list[str]) -> str:
-    """Text inside the first of the ``ranked`` paths that the page has; else of its own best container."""
+
+def extract(page: str | None, names: set[str], ratings: dict[str, float]) -> str:
+    """Text inside the page's best container, by the host's ``ratings`` of shared paths and the page's own scores."""
     found = list(blocks(page))
-    have = {path for around, _, _ in found for path in around}
-    best = next((path for path in ranked if path in have), None)
-    if best is None:
-        own = score_containers(page)
-        best = max(own, key=own.get) if own else None
-    return " ".join(text for around, text, _ in found if best is None or best in around)
+    values = {path: ratings.get(shared_path(path, names), 0) + OWN_SHARE * score
+              for path, score in score_containers(found).items()}
+    best = max(values, key=values.get, default=None)
+    return " ".join(text for around, text, _ in found if not values[best] or best in around)
+
+
+def _most_common(counted: DataFrame, column: str, most: int) -> DataFrame:
+    """For each host the ``most`` values of ``column`` that the most pages have, without those of a single page."""
+    order = Window.partitionBy("host").orderBy(F.desc("pages"), column)
+    return (counted.where("pages > 1").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+            .drop("place"))
+
+
+def host_ratings(rows: DataFrame, most: int) -> DataFrame:
+    """For each ``host`` of ``rows`` (with ``html``) the ``names`` that its pages share, and ``paths`` with their ``ratings``."""
+
+    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            votes: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
+            for host, text in zip(batch["host"], batch["html"]):
+                scores = score_containers(list(blocks(text)))
+                best = max(scores, key=scores.get, default=None)
+                for path, score in scores.items():
+                    votes[host, path][0] += path == best and score > 0
+                    votes[host, path][1] += 1
+            yield pd.DataFrame([(*k, *v) for k, v in votes.items()], columns=["host", "path", "best", "pages"])
+
+    def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["path"] = [shared_path(path, set() if names is None else set(names))
+                             for path, names in zip(batch["path"], batch["names"])]
+            yield batch[["host", "path", "best", "pages"]]
+
+    def summed(votes: DataFrame) -> DataFrame:
+        return votes.groupBy("host", "path").agg(F.sum("best").alias("best"), F.sum("pages").alias("pages"))
+
+    kind = "host string, path string, best long, pages long"
+    votes = staged(summed(rows.select("host", "html").mapInPandas(vote, kind)), "page-votes")
+    named = (votes.select("host", "pages", F.explode(F.split(F.substring_index("path", ">", -1), r"\.")).alias("name"))
+             .groupBy("host", "name").agg(F.sum("pages").alias("pages")))
+    names = _most_common(named, "name", most).groupBy("host").agg(F.collect_list("name").alias("names"))
+    shared = summed(votes.join(names, "host", "left").mapInPandas(share, kind))
+    return (_most_common(shared, "path", most).groupBy("host")
+            .agg(F.collect_list(F.struct("path", (F.col("best") / F.col("pages")).alias("rating"))).alias("rated"))
+            .join(names, "host", "left")
+            .select("host", "names", F.col("rated.path").alias("paths"), F.col("rated.rating").alias("ratings")))
 
 
 def extract_pages(pages: DataFrame, page: str = "page_id", url: str = "url", html_column: str = "html",
-                  ranks: int = 8) -> DataFrame:
+                  most: int = 300) -> DataFrame:
     """``page``, ``url``, ``text`` and ``n_chars`` of every row.
 
-    Each page votes for its containers with scores that add up to 1, so long
-    pages don't outvote others. Pages without a host vote together. The
-    ``ranks`` best paths of a host are tried in turn, for pages with another
-    template. A null or empty page has an empty text. Repeated rows stay.
+    Each page has one vote, so long pages don't outvote others. Pages without
+    a host vote together. Classes and ids that no other page of the host has,
+    such as a title, don't set its paths apart. Of each host the ``most``
+    common names and paths are known; for others the page's own scores
+    decide. A null or empty page has an empty text. Repeated rows stay.
     """
     page_type = pages.schema[page].dataType.simpleString()
     rows = pages.select(F.col(f"`{page}`").alias("page"), F.col(f"`{url}`").alias("url"),
@@ -184,29 +239,13 @@ def extract_pages(pages: DataFrame, page: str = "page_id", url: str = "url", htm
                         F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)),
                                    F.lit("")).alias("host"))
 
-    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            votes: dict[tuple[str, str], float] = defaultdict(float)
-            for host, text in zip(batch["host"], batch["html"]):
-                scores = score_containers(text)
-                total = sum(scores.values())
-                for path, score in scores.items():
-                    votes[host, path] += score / total
-            yield pd.DataFrame([(*k, v) for k, v in votes.items()], columns=["host", "path", "votes"])
-
-    order = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    winners = (rows.select("host", "html").mapInPandas(vote, "host string, path string, votes double")
-               .groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
-               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= ranks)
-               .groupBy("host").agg(F.array_sort(F.collect_list(F.struct("rank", "path"))).alias("ranked"))
-               .select("host", F.col("ranked.path").alias("paths")))
-
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [extract(text, [] if paths is None else list(paths)) for text, paths in zip(batch["html"], batch["paths"])]
+            texts = [extract(text, set() if names is None else set(names), {} if paths is None else dict(zip(paths, ratings)))
+                     for text, names, paths, ratings in zip(batch["html"], batch["names"], batch["paths"], batch["ratings"])]
             yield pd.DataFrame({"page": batch["page"], "url": batch["url"], "text": texts,
                                 "n_chars": [len(t) for t in texts]})
 
-    return (rows.join(winners, "host", "left").select("page", "url", "html", "paths")
+    return (rows.join(host_ratings(rows, most), "host", "left").select("page", "url", "html", "names", "paths", "ratings")
             .mapInPandas(read, f"page {page_type}, url string, text string, n_chars long")
             .withColumnRenamed("page", page).withColumnRenamed("url", url))
