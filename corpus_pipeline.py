@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from travelfeat.llm import bpe, decontamination, jobs, language, simhash, toxicity
 from travelfeat.llm.storage import staged
 
-# Below this mean probability the network has no language to offer.
-LEAST_LANGUAGE_SCORE = 0.5
+# Below this mean certainty the network has no language to offer.
+LEAST_LANGUAGE_CERTAINTY = 0.5
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -32,10 +32,13 @@ def _matching(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those that look like none of the learnt languages."""
+    """Drop documents without a letter, and those that look like none of the learnt languages.
+
+    A document in several learnt languages stays, whatever the share of each.
+    """
     found = language.predict(_identified(docs), jobs.language_network(spark, folder), key="document")
     return _matching(docs, found.where((F.col("lang_pred") == language.UNKNOWN)
-                                       | (F.col("score") < LEAST_LANGUAGE_SCORE)), "left_anti")
+                                       | (F.col("certainty") < LEAST_LANGUAGE_CERTAINTY)), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 import random
 
 WORDS = {"aa": "kala mata silo rinta pavo tuuli metsa lumi jarvi kivi sauna talvi".split(),
-         "bb": "gruff schwarz tchek zwolf pfad knirsch blatz fjord skrupp dwarg krampf strunk".split()}
+         "bb": "gruff schwarz tchek zwolf pfad knirsch blatz fjord skrupp dwarg krampf strunk".split(),
+         "cc": "oyo eweiyu abiqua oluzo iqama ezuye ugoqa ayiboz oquzi ebayo izogu uqeba".split()}
 INSULTS = "idiot moron stupid pathetic worthless".split()
 
 

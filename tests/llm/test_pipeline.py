@@ -33,6 +33,16 @@ def test_only_faulty_documents_go(spark, folder):
     assert all(r.round_trip and r.n_tokens * 4 == len(r.ids) for r in rows)
 
 
+def test_documents_in_several_known_languages_stay(spark, tmp_path):
+    draw = random.Random(4)
+    names = ("aa", "bb", "cc")
+    rows = [(i, prose(draw, names[i % 3]), names[i % 3], "made up", 0) for i in range(300)]
+    rows += [(i, " ".join(prose(draw, name, 300) for name in names), None, "made up", 0) for i in range(300, 320)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == len(rows)
+
+
 def test_all_but_the_last_stage_keep_the_columns(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:

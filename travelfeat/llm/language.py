@@ -116,12 +116,14 @@ def train(sample: DataFrame, steps: int = 700, batch: int = 64, rate: float = 0.
 
 
 def predict(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``lang_pred`` and ``score`` of every row, from all windows of its whole text.
+    """``key``, ``lang_pred``, ``score`` and ``certainty`` of every row, from all windows of its whole text.
 
     The language has the highest probability on average over the text's
-    bytes, which is the score. A null text, or one without a letter, is
-    ``und`` with score 1, and so is every text if there was nothing to learn
-    from. Repeated rows stay; other columns are not looked at.
+    bytes, which is the score. The certainty is the average of each window's
+    own highest probability, so it is high too for a text in several known
+    languages. A null text, or one without a letter, is ``und`` with 1 for
+    both, and so is every text if there was nothing to learn from. Repeated
+    rows stay; other columns are not looked at.
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"),
@@ -132,7 +134,7 @@ def predict(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id", t
         net = shared.value
         for batch in slices(batches, "text"):
             letters = batch.column("letters").to_numpy(zero_copy_only=False)
-            best, score = np.full(batch.num_rows, UNKNOWN, object), np.ones(batch.num_rows)
+            best, score, certainty = np.full(batch.num_rows, UNKNOWN, object), np.ones(batch.num_rows), np.ones(batch.num_rows)
             if net is not None:
                 buffer, offsets = text_buffer(batch.column("text"))
                 buffer = _PLAIN[buffer]
@@ -150,6 +152,10 @@ def predict(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id", t
                 known = letters & (sizes > 0)
                 best[known] = np.array(net.languages, object)[mean[known].argmax(axis=1)]
                 score[known] = np.clip(mean[known].max(axis=1), 0, 1)
-            yield pa.record_batch({"key": batch.column("key"), "lang_pred": pa.array(best, pa.string()), "score": score})
+                sure = np.bincount(owner, weighted.max(axis=1), len(sizes)) / np.maximum(sizes, 1)
+                certainty[known] = np.clip(sure[known], 0, 1)
+            yield pa.record_batch({"key": batch.column("key"), "lang_pred": pa.array(best, pa.string()), "score": score,
+                                   "certainty": certainty})
 
-    return rows.mapInArrow(predicted, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
+    return (rows.mapInArrow(predicted, f"key {kind}, lang_pred string, score double, certainty double")
+            .withColumnRenamed("key", key))
