@@ -3,7 +3,9 @@
 Each stage takes (spark, docs, folder of input tables) and returns a
 DataFrame that is written and read again as the next stage's documents. A
 document is known by its id and text together, so repeated ids with other
-texts are judged one by one. An empty table passes through all stages.
+texts are judged one by one. An empty table passes through all stages. A
+filter that had nothing to learn from, as no document carries a language or
+no label tells toxic from clean, keeps what it can't judge.
 """
 
 from __future__ import annotations
@@ -35,15 +37,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop documents without a letter, and those that look like none of the learnt languages.
 
     A document in several learnt languages stays, whatever the share of each.
+    If no language was learnt, all documents with a letter stay.
     """
-    found = language.predict(_identified(docs), jobs.language_network(spark, folder), key="document")
+    network = jobs.language_network(spark, folder)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predict(_identified(docs), network, key="document")
     return _matching(docs, found.where((F.col("lang_pred") == language.UNKNOWN)
                                        | (F.col("certainty") < LEAST_LANGUAGE_CERTAINTY)), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
-    scored = toxicity.score(_identified(docs), jobs.toxicity_weights(spark, folder), key="document")
+    """Drop documents that are more likely toxic than not; none if the labels taught nothing."""
+    weights = jobs.toxicity_weights(spark, folder)
+    if not weights.any():
+        return docs
+    scored = toxicity.score(_identified(docs), weights, key="document")
     return _matching(docs, scored.where("score >= 0.5"), "left_anti")
 
 

@@ -43,6 +43,19 @@ def test_documents_in_several_known_languages_stay(spark, tmp_path):
     assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == len(rows)
 
 
+@pytest.mark.parametrize("toxic", [[], [None] * 400, [1] * 400])
+def test_filters_that_learnt_nothing_keep_their_documents(spark, tmp_path, toxic):
+    draw = random.Random(5)
+    docs = spark.createDataFrame([(i, prose(draw, "aa"), None, "made up", 0) for i in range(100)]
+                                 + [(500, "1 2 3", None, "made up", 0)], DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, t) for i, t in enumerate(toxic)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 101
+    # A text without a letter needs no network.
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 100
+
+
 def test_all_but_the_last_stage_keep_the_columns(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -134,7 +134,8 @@ def predict(docs: DataFrame, network: ByteNetwork | None, key: str = "doc_id", t
         net = shared.value
         for batch in slices(batches, "text"):
             letters = batch.column("letters").to_numpy(zero_copy_only=False)
-            best, score, certainty = np.full(batch.num_rows, UNKNOWN, object), np.ones(batch.num_rows), np.ones(batch.num_rows)
+            best = np.full(batch.num_rows, UNKNOWN, object)
+            score, certainty = np.ones(batch.num_rows), np.ones(batch.num_rows)
             if net is not None:
                 buffer, offsets = text_buffer(batch.column("text"))
                 buffer = _PLAIN[buffer]

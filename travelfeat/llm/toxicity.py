@@ -87,7 +87,7 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.nd
 
 
 def train(sample: DataFrame) -> np.ndarray:
-    """Classifier weights from ``text`` and ``label`` (1 toxic, 0 not) of a bounded sample."""
+    """Classifier weights from ``text`` and ``label`` (1 toxic, 0 not) of a bounded sample; all 0 without a clean text."""
     found, owner, labels = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
     for batch in slices(iter(sample.toArrow().combine_chunks().to_batches()), "text"):
         at, text = features(batch.column("text"))
@@ -96,7 +96,7 @@ def train(sample: DataFrame) -> np.ndarray:
         owner.append(pairs // SIZE + len(labels))
         labels += batch.column("label").to_pylist()
     found, owner, toxic = np.concatenate(found), np.concatenate(owner), np.array(labels, float)
-    if not len(toxic):
+    if toxic.all():
         return np.zeros(SIZE, np.float32)
     voters = choose_voters(found, owner, toxic)
     number = np.full(SIZE, -1)
