@@ -1,8 +1,10 @@
 """Token stores and byte-level BPE against the public tokenizer libraries."""
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -70,3 +72,30 @@ def test_bpe_gives_the_ids_of_the_rank_file_and_decodes_them(docs):
         assert row.ids == np.array(ids, "<u4").tobytes() and row.n_tokens == len(ids)
         assert row.decoded == (row.text or "").encode()
     assert bpe.encode_documents(docs.limit(0), _file("byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_texts_are_cut_only_where_their_tokens_end():
+    pieces = ["word", "It", "'s", "'", " ", "  ", "\n", "\t", "\xa0", "\x85", " ", "　", "\x1c", "é", "à", "ß", "漢", "12", ".", "...",
+              "_", "\U0001f642", "(", "\r\n", "​"]
+    draw = random.Random(1)
+    texts = ["".join(draw.choice(pieces) for _ in range(draw.randrange(12))) for _ in range(3_000)]
+    tokenizer = Tokenizer.from_file(_file("byte_bpe_50k.json"))
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for encoder in (token_store.text_encoder(_file("byte_bpe_50k.json")), bpe.worker_bpe(_file("byte_bpe_50k.tiktoken"))):
+        ids, starts = encoder.encode(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, starts[1:-1])] == expected
+
+
+def test_a_key_with_many_rows_fills_several_shards(spark, tmp_path):
+    folder = f"file://{tmp_path}/store"
+    docs = spark.range(4_000).selectExpr("if(id % 4 = 0, id, 5) doc_id", "concat('text ', id % 3) text").repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_store.write_store(docs, folder, _file("byte_bpe_50k.json"), end_id=2)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    keys = token_store.stored_keys(spark, folder)
+    assert spark.read.parquet(f"{folder}/keys").where("key = 5").select("shard").distinct().count() > 1
+    found = token_store.look_up(spark, folder, keys)
+    copies = found.where("key = 5").orderBy("start").select("copy").collect()
+    assert [r.copy for r in copies] == list(range(3_000)) and found.count() == 4_000

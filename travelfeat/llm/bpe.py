@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from travelfeat.llm.batches import slices
-from travelfeat.llm.chunks import ChunkEncoder
+from travelfeat.llm.chunks import ChunkEncoder, binary_array
 
 # How texts are split before any merge; part of the vocabulary's definition.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Words that a Python worker keeps between batches, about 50 MB; it lives on after its task.
-REMEMBERED = 200_000
+# Bytes of words that a Python worker keeps between batches; it lives on after its task.
+REMEMBERED = 50 << 20
 
 # Bytes stand as the characters from U+4E00 on, which no rule of sentencepiece touches.
 _FIRST = 0x4E00
@@ -71,7 +71,7 @@ class ByteBpe:
         from sentencepiece import SentencePieceProcessor
 
         self.ranks = read_ranks(ranks_file)
-        self.pieces = [token for token, _ in sorted(self.ranks.items(), key=lambda item: item[1])]
+        self.pieces = pa.array([token for token, _ in sorted(self.ranks.items(), key=lambda item: item[1])], pa.binary())
         self.processor = SentencePieceProcessor(model_proto=sentencepiece_model(self.ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.encoder = ChunkEncoder(self._encode_chunks, REMEMBERED)
@@ -87,13 +87,15 @@ class ByteBpe:
                 ids += [i - 1 for i in merged[word]] if rank is None else [rank]
             yield np.array(ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; none for a null."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text's begin; none for a null."""
         return self.encoder.encode(texts)
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that ids in that form stand for."""
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """The bytes that each stretch of ``ids`` stands for."""
+        data = self.pieces.take(pa.array(ids))
+        edges = np.frombuffer(data.buffers()[1], np.int32)[data.offset:data.offset + len(data) + 1]
+        return binary_array(np.frombuffer(data.buffers()[2] or b"", np.uint8), edges[starts].astype(np.int64))
 
 
 @functools.lru_cache(maxsize=1)
@@ -116,9 +118,9 @@ def encode_documents(docs: DataFrame, ranks_file: str, text: str = "text") -> Da
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = worker_bpe(ranks_file)
         for batch in slices(batches, text):
-            ids = bpe.encode(batch.column(text).to_pylist())
+            ids, starts = bpe.encode(batch.column(text))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array([bpe.decode(x) for x in ids], pa.binary())], names=schema.names)
+                [*batch.columns, binary_array(ids, starts), pa.array(np.diff(starts), pa.int64()), bpe.decode(ids, starts)],
+                names=schema.names)
 
     return docs.mapInArrow(encode, schema)

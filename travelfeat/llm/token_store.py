@@ -7,7 +7,7 @@ A store is a folder with three parts:
 * ``index/``: one file per bucket of keys. A minimal perfect hash maps a key to
   an entry with its fingerprint, shard, position and length, so a lookup takes
   constant time however many documents there are;
-* ``keys``, ``manifest``: Parquet tables that list the keys and the shard and
+* ``keys``, ``continued``, ``manifest``: Parquet tables that list the keys and the shard and
   index files that belong to the store. Files left by a lost task are in
   neither and are never read.
 """
@@ -32,6 +32,8 @@ from travelfeat.llm.chunks import ChunkEncoder
 from travelfeat.llm.perfect_hash import PerfectHash, from_bytes, to_bytes
 from travelfeat.llm.storage import create, open_file
 
+LINE_WORDS = 100
+ORDERED_CHARACTERS = 64
 _ENTRY = "copy int, shard int, file string, position long, n_tokens long"
 
 
@@ -51,14 +53,16 @@ def text_encoder(tokenizer_file: str) -> ChunkEncoder:
     plain = re.compile(r" ?\S+").fullmatch
 
     def encode_many(chunks: list[str]) -> Iterator[bytes]:
-        # One call for many words: a line end between them is a token of its own and joins none.
+        # Words are encoded by the line: a line end between them is a token of its own and joins none.
         words = [chunk for chunk in chunks if plain(chunk)]
-        ids = np.array(encode(["\n".join([*words, ""])])[0].ids, "<u4")
+        lines = encode(["\n".join([*words[k:k + LINE_WORDS], ""]) for k in range(0, len(words), LINE_WORDS)])
+        ids = np.array([i for line in lines for i in line.ids], "<u4")
         ends = np.flatnonzero(ids == line_end[0])
         data, starts = ids.tobytes(), np.append(0, ends + 1)
         known = dict(zip(words, (data[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist()))))
-        for chunk in chunks:
-            yield known[chunk] if chunk in known else np.array(encode([chunk])[0].ids, "<u4").tobytes()
+        others = [chunk for chunk in chunks if chunk not in known]
+        known.update(zip(others, (np.array(e.ids, "<u4").tobytes() for e in encode(others))))
+        return map(known.__getitem__, chunks)
 
     return ChunkEncoder(encode_many)
 
@@ -73,32 +77,36 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     """Tokenize ``text``, append ``end_id`` to each document and write a store at ``folder``.
 
     A null or empty text is the end id alone. Rows with equal keys are all
-    kept, side by side in text order, and told apart by ``copy`` 0, 1, ...;
-    a null key comes first. Other columns are not stored.
+    kept, side by side in the order of their texts' first ``ORDERED_CHARACTERS``,
+    and told apart by ``copy`` 0, 1, ...; a null key comes first. They may fill
+    any number of shards. Other columns are not stored.
     """
     spark = docs.sparkSession
     wide = max(vocabulary_size(tokenizer_file), end_id + 1) > 1 << 16
     id_type = "<u4" if wide else "<u2"
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
+                       F.substring(F.col(text), 1, ORDERED_CHARACTERS).alias("head"),
+                       F.monotonically_increasing_id().alias("row"))
     key_type = rows.schema["key"].dataType.simpleString()
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer_file), np.array([end_id], id_type).tobytes()
+        encoder = text_encoder(tokenizer_file)
         shard, out, position, last, copy = TaskContext.get().partitionId(), None, 0, object(), 0
         name = f"shards/{shard:07d}-{uuid.uuid4().hex}.ids"
         try:
             for batch in slices(batches, "text"):
                 out = out or create(f"{folder}/{name}")
-                keys, copies, sizes = batch.column("key"), [], []
-                for this, ids in zip(keys.to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+                ids, starts = encoder.encode(batch.column("text"))
+                out.write(np.insert(ids, starts[1:], end_id).astype(id_type).tobytes())
+                sizes = np.diff(starts) + 1
+                copies = []
+                for this in batch.column("key").to_pylist():
                     copy = copy + 1 if this == last else 0
                     last = this
-                    out.write(np.frombuffer(ids, "<u4").astype(id_type).tobytes() + end)
                     copies.append(copy)
-                    sizes.append(len(ids) // 4 + 1)
                 ends = position + np.cumsum(sizes)
                 yield pa.record_batch({
-                    "key": keys, "copy": pa.array(copies, pa.int32()),
+                    "key": batch.column("key"), "copy": pa.array(copies, pa.int32()),
                     "shard": pa.array([shard] * len(sizes), pa.int32()), "file": [name] * len(sizes),
                     "position": pa.array(ends - sizes, pa.int64()), "n_tokens": pa.array(sizes, pa.int64())})
                 position = int(ends[-1])
@@ -106,14 +114,16 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
             if out:
                 out.close()
 
-    (rows.repartitionByRange("key").sortWithinPartitions("key", "text")
+    (rows.repartitionByRange("key", "head", "row").sortWithinPartitions("key", "head", "row").select("key", "text")
      .mapInArrow(write_shard, f"key {key_type}, {_ENTRY}")
      .write.parquet(f"{folder}/keys"))
-    entries = spark.read.parquet(f"{folder}/keys")
-    shards = entries.groupBy("shard", "file").agg(F.sum("n_tokens").alias("n_tokens"))
+    stored = spark.read.parquet(f"{folder}/keys")
+    shards = stored.groupBy("shard", "file").agg(F.sum("n_tokens").alias("n_tokens"))
     (shards.withColumn("start", F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens"))
      .withColumn("id_bytes", F.lit(4 if wide else 2))
      .write.parquet(f"{folder}/manifest"))
+    _earlier_copies(stored).write.parquet(f"{folder}/continued")
+    entries = _entries(spark, folder)
     buckets = max(1, spark.read.parquet(f"{folder}/manifest").count())
 
     def write_index(group: pd.DataFrame) -> pd.DataFrame:
@@ -133,12 +143,34 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
      .write.parquet(f"{folder}/index_files"))
 
 
+def _earlier_copies(stored: DataFrame) -> DataFrame:
+    """For each shard that begins with the last key of the one before: the rows of that key in earlier shards.
+
+    Only a shard's first key can have begun before it, so this has a row per shard at most.
+    """
+    first = stored.where("position = 0").select("key", "shard")
+    keys = first.select(F.col("key").alias("first_key")).distinct()
+    counts = (stored.join(keys, F.col("key").eqNullSafe(F.col("first_key")), "left_semi")
+              .groupBy("key", "shard").agg(F.count("*").alias("rows")))
+    before = F.sum("rows").over(Window.partitionBy("key").orderBy("shard")) - F.col("rows")
+    return (counts.withColumn("earlier", before).where("earlier > 0")
+            .select(F.col("shard").alias("later_shard"), F.col("key").alias("continued_key"), F.col("earlier").cast("int")))
+
+
+def _entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored documents, with copies numbered over all shards."""
+    stored, continued = (spark.read.parquet(f"{folder}/{name}") for name in ("keys", "continued"))
+    same = (F.col("shard") == F.col("later_shard")) & F.col("key").eqNullSafe(F.col("continued_key"))
+    return (stored.join(continued, same, "left").withColumn("copy", F.col("copy") + F.coalesce("earlier", F.lit(0)))
+            .select(*stored.columns))
+
+
 def _hashed(keys: DataFrame, buckets: int) -> DataFrame:
     """Two hashes of (key, copy), and the index bucket that holds it."""
     named = F.coalesce(F.concat(F.lit("="), F.col("key").cast("string")), F.lit(""))
     return keys.withColumns({
         "h1": F.xxhash64(named, "copy"), "h2": F.xxhash64("copy", F.lit(1), named),
-        "bucket": F.pmod(F.xxhash64(F.lit(2), named), F.lit(buckets)).cast("int")})
+        "bucket": F.pmod(F.xxhash64(F.lit(2), named, "copy"), F.lit(buckets)).cast("int")})
 
 
 def _hash_rows(group: pd.DataFrame) -> np.ndarray:
@@ -201,4 +233,4 @@ def look_up(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
 
 def stored_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every (key, copy) of a store."""
-    return spark.read.parquet(f"{folder}/keys").select("key", "copy")
+    return _entries(spark, folder).select("key", "copy")
