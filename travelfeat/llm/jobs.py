@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from travelfeat.llm import (bpe, decontamination, html_text, language, quality, samples, simhash, token_store, toxicity,
-                            vectors, warc)
+from travelfeat.llm import (bpe, decontamination, fill_in_middle, filter_audit, html_text, language, packing, quality, samples,
+                            simhash, token_store, toxicity, vectors, warc)
 from travelfeat.llm.storage import new_folder
 
 END_OF_DOCUMENT = 2
@@ -108,3 +108,24 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, archives).select(
         F.col("page").cast(page_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(page_type).alias("refers_to"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per language, in each of their 120 orders, good and toxic documents apart."""
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failed = filter_audit.failed_filters(_table(spark, folder, "documents")).join(labels, "doc_id", "left")
+    return filter_audit.audit(failed, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def middle_last_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, and put together again from it; digests of both."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens beside documents that share their rare tokens."""
+    packed = packing.pack(_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), end_id=0)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
