@@ -10,7 +10,7 @@ no label tells toxic from clean, keeps what it can't judge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelfeat.llm import bpe, decontamination, jobs, language, simhash, toxicity
@@ -20,17 +20,24 @@ from travelfeat.llm.storage import staged
 LEAST_LANGUAGE_CERTAINTY = 0.5
 
 
+def _document() -> Column:
+    """A document's id and text hash, by which it is known."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def _identified(docs: DataFrame) -> DataFrame:
-    """``document`` (id and text hash) and ``text``; other columns can't clash with those of an operator."""
-    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), "text")
+    """``document`` and ``text``; other columns can't clash with those of an operator."""
+    return docs.select(_document().alias("document"), "text")
 
 
 def _matching(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
-    """Documents that are (``left_semi``) or aren't (``left_anti``) listed in column ``document`` of ``chosen``."""
-    listed = staged(chosen.select(F.col("document.doc_id").alias("listed_id"),
-                                  F.col("document.text_hash").alias("listed_hash")).distinct(), "documents")
-    return docs.join(listed, docs["doc_id"].eqNullSafe(listed["listed_id"])
-                     & (F.xxhash64(docs["text"]) == listed["listed_hash"]), how)
+    """Documents that are (``left_semi``) or aren't (``left_anti``) listed in column ``document`` of ``chosen``.
+
+    Column ``document`` is added; rows that are shuffled for the join stay spread by it.
+    """
+    listed = staged(chosen.select(F.col("document").alias("listed")).distinct(), "documents")
+    document = _document().cast(listed.schema["listed"].dataType)  # else the join casts, and another grouping shuffles again
+    return docs.withColumn("document", document).join(listed, F.col("document") == F.col("listed"), how)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +51,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict(_identified(docs), network, key="document")
     return _matching(docs, found.where((F.col("lang_pred") == language.UNKNOWN)
-                                       | (F.col("certainty") < LEAST_LANGUAGE_CERTAINTY)), "left_anti")
+                                       | (F.col("certainty") < LEAST_LANGUAGE_CERTAINTY)), "left_anti").drop("document")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,24 +60,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     if not weights.any():
         return docs
     scored = toxicity.score(_identified(docs), weights, key="document")
-    return _matching(docs, scored.where("score >= 0.5"), "left_anti")
+    return _matching(docs, scored.where("score >= 0.5"), "left_anti").drop("document")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one of equal rows."""
     groups = simhash.near_duplicates(_identified(docs), shingle_words=3, max_distance=3, key="document")
-    return _matching(docs, groups.where("document = component_id"), "left_semi").dropDuplicates(["doc_id", "text"])
+    # Texts are shuffled once: the join leaves equal documents side by side.
+    return (_matching(docs, groups.where("document = component_id"), "left_semi")
+            .dropDuplicates(["document"]).drop("document"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     found = decontamination.find_passages(_identified(docs), spark.read.parquet(f"{folder}/benchmark.parquet"),
                                           doc="document")
-    return _matching(docs, found.where("n_hit > 0"), "left_anti")
+    return _matching(docs, found.where("n_hit > 0"), "left_anti").drop("document")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document (little-endian unsigned 32-bit), and whether they decode to its text."""
+    """Token ids of each document (little-endian unsigned 32-bit), and whether they decode to its text.
+
+    ``docs`` needs all columns of documents but ``n_chars``.
+    """
     coded = bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), jobs.tokenizer("byte_bpe_50k.tiktoken"))
     return coded.select("doc_id", "lang", "source", "ids", "n_tokens",
                         (F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("round_trip"))
