@@ -30,6 +30,11 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(_document().alias("document"), "text")
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """``text``, and the whole row in ``document``: an operator that judges each row alone then needs no join afterwards."""
+    return docs.select(F.struct(*docs.columns).alias("document"), "text")
+
+
 def _matching(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     """Documents that are (``left_semi``) or aren't (``left_anti``) listed in column ``document`` of ``chosen``.
 
@@ -49,9 +54,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     network = jobs.language_network(spark, folder)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.predict(_identified(docs), network, key="document")
-    return _matching(docs, found.where((F.col("lang_pred") == language.UNKNOWN)
-                                       | (F.col("certainty") < LEAST_LANGUAGE_CERTAINTY)), "left_anti").drop("document")
+    found = language.predict(_carried(docs), network, key="document")
+    return (found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("certainty") >= LEAST_LANGUAGE_CERTAINTY))
+            .select("document.*"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,8 +64,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     weights = jobs.toxicity_weights(spark, folder)
     if not weights.any():
         return docs
-    scored = toxicity.score(_identified(docs), weights, key="document")
-    return _matching(docs, scored.where("score >= 0.5"), "left_anti").drop("document")
+    return toxicity.score(_carried(docs), weights, key="document").where("score < 0.5").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
