@@ -61,3 +61,39 @@ def profile_from_searches(search: DataFrame, run_date=RUN_DATE, months: int = 6)
     return per_lob.groupBy("uuid", "profile_type").agg(
         F.array_sort(F.collect_list("lob")).alias("last_searched_lobs"),
         F.datediff(run, F.max("__last")).alias("last_searched_recency"))
+
+
+def cohort_moves_weekly(search: DataFrame, bookings: DataFrame, profiles: DataFrame, last_date=RUN_DATE,
+                        intent_days: int = INTENT_DAYS, search_months: int = 6) -> DataFrame:
+    """Per run date, one a week up to ``last_date``: users by their cohort a week before and now.
+
+    The run dates go back to where the week before still lies after the first
+    search day. A user who isn't known yet is in cohort 0_0. The tables are read
+    once for all weeks: a user's cohort follows from the first confirmed
+    booking and the last search day before each date.
+    """
+    last, first = as_date(last_date), search.agg(F.min("date_part")).first()[0]
+    weeks = 0 if first is None else max(0, ((last - first).days - 1) // 7)
+    dates = [last - _dt.timedelta(days=7 * k) for k in range(weeks, -1, -1)]
+    booked = F.when(status_norm(F.col("status")) == "CONFIRMED", F.col("booked_at"))
+    nothing = F.lit(None)
+    seen = (search.select("uuid", F.col("date_part").alias("day"), nothing.cast("timestamp").alias("booked"))
+            .union(bookings.select("uuid", nothing.cast("date"), booked))
+            .union(profiles.select("uuid", nothing.cast("date"), nothing.cast("timestamp"))))
+    users = seen.where(F.col("uuid").isNotNull()).groupBy("uuid").agg(
+        F.min("booked").alias("booked"),
+        *[F.max(F.when(F.col("day") < F.lit(date), F.col("day"))).alias(f"searched_{k}") for k, date in enumerate(dates)])
+
+    def cohort(k: int, date: _dt.date):
+        run, searched = F.lit(date), F.col(f"searched_{k}")
+        state = (F.when(searched >= F.lit(date - _dt.timedelta(days=intent_days)), "1")
+                 .when(searched >= F.add_months(run, -search_months), "2").otherwise("0"))
+        return F.concat(F.when(F.col("booked") < F.to_timestamp(run), "1_").otherwise("0_"), state)
+
+    cohorts = [cohort(k, date) for k, date in enumerate(dates)]
+    moves = [F.struct(F.lit(date).alias("run_date"), before.alias("cohort_before"), now.alias("cohort"))
+             for date, before, now in zip(dates[1:], cohorts, cohorts[1:])]
+    if not moves:
+        return search.sparkSession.createDataFrame([], "run_date date, cohort_before string, cohort string, users bigint")
+    return (users.select(F.explode(F.array(*moves)).alias("move")).groupBy("move.run_date", "move.cohort_before", "move.cohort")
+            .agg(F.count("*").alias("users")))

@@ -1,6 +1,6 @@
 """The daily user feature view of the booking-history / active-intent cohort,
-its backfill into a dated table, historical reads, feature services and the
-latest-row export for online lookups.
+its backfill into a dated table, historical reads and the latest-row export
+for online lookups.
 
 A feature view is a named function of its input tables and a run date that
 returns one row per entity (uuid, profile_type, lob, date_part). Scheduling
@@ -24,14 +24,16 @@ from travelfeat.operators import search as S
 from travelfeat.operators import trends as TR
 from travelfeat.operators import users as U
 from travelfeat.operators.analytics import search_activity_counts
+from travelfeat.operators.attributes import ATTRIBUTES, last_known_attributes
 from travelfeat.session import materialize
+from travelfeat.sources.online import publish_changes
 from travelfeat.sources.sinks import current_partitions, read_partitions, write_partitions
 
 ENTITY_KEYS = ["uuid", "profile_type"]
 BASE_IDENTIFIERS = ["uuid", "profile_type", "date_part"]
 
 # Feature names of the cohort 0_1 view, in the order the model expects them.
-# Names from that list which the input tables cannot supply are left out.
+# One name of that list, a booking count of an outside system, has no source.
 FEATURE_COLUMNS = [
     "lob", "affluence_level", "notification_enabled", "flavour_device", "is_mobile_verified",
     "user_type", "last_searched_recency", "day_counts", "session_counts", "time_spent",
@@ -46,7 +48,8 @@ FEATURE_COLUMNS = [
     "entropy_dates_active_search", "journey_type_active_search", "hit_counts_active_search",
     "funnel_depth_active_search", "if_booked_sector_active_search", "last_visit_time",
     "max_hit_trip_active_search", "user_last_booked_recency", "avg_atv_last_3_months",
-    "count_bookings_last_3_months", "last_booked_lobs",
+    "count_bookings_last_3_months", "last_booked_lobs", "user_last_lob_booked_recency",
+    *ATTRIBUTES,
 ]
 
 # Further computed columns kept in the view.
@@ -58,6 +61,7 @@ EXTRA_COLUMNS = [
     "if_last_searched_rails", "source_active_search", "destination_active_search",
     "pax_adult_active_search", "pax_child_active_search", "from_date_active_search",
     "to_date_active_search", "booking_pageviews_active_search", "search_ap", "has_active_search",
+    "attribute_ages",
 ]
 
 
@@ -70,6 +74,7 @@ class FeatureInputs:
     city_tiers: DataFrame
     sector_trends: DataFrame
     bookings: DataFrame
+    attributes: DataFrame
 
 
 def one_country_per_city(mapper: DataFrame) -> DataFrame:
@@ -122,7 +127,8 @@ def user_features_0_1(inputs: FeatureInputs, run_date=S.RUN_DATE, start_date=Non
     """One feature row per user of the cohort on ``run_date``.
 
     Profile enrichment (home tier, lob one-hot, fills, trend and cross-lob
-    maps) is joined with the search features of [start_date, run_date).
+    maps) is joined with the search features of [start_date, run_date), the
+    booking features and each user attribute's last known value.
     """
     run = as_date(run_date)
     users = one_version_per_user(U.users_scope_rows(inputs.profiles, run, lob))
@@ -139,7 +145,9 @@ def user_features_0_1(inputs: FeatureInputs, run_date=S.RUN_DATE, start_date=Non
     enriched = TR.cross_lob_probs(enriched, transition)
     feats = search_features(inputs.search, inputs.city_tiers, run, start_date, lob)
     value = B.booking_value_3m(users, inputs.bookings, run)
-    joined = enriched.join(feats, ENTITY_KEYS, "left").join(value, ENTITY_KEYS, "left")
+    of_lob = B.days_since_booking_of_lob(inputs.bookings, lob, run)
+    joined = (enriched.join(feats, ENTITY_KEYS, "left").join(value, ENTITY_KEYS, "left").join(of_lob, "uuid", "left")
+              .join(last_known_attributes(inputs.attributes, run), ENTITY_KEYS, "left"))
     from_date = F.col("from_date_active_search")
     ap = F.datediff(epoch_millis_to_date(from_date), F.col("date_part"))
     joined = joined.withColumns({
@@ -193,11 +201,11 @@ class FeatureView:
             write_partitions(self.run(inputs, day), path, self.timestamp_col, [day])
         return days
 
-    def publish(self, inputs, run_date, path: str) -> None:
-        """Replace the view's online lookup table with the rows of ``run_date``."""
+    def publish(self, inputs, run_date, path: str) -> dict[str, int]:
+        """Bring the view's online lookup table to the rows of ``run_date``; how many keys were added, changed and removed."""
         if not self.online:
             raise ValueError(f"feature view {self.name} is not served online")
-        write_partitions(self.run(inputs, run_date), path)
+        return publish_changes(self.run(inputs, run_date), path, self.entity)
 
     def complete(self, spark: SparkSession, inputs, start, end, path: str) -> None:
         """Compute and store the days of [start, end] that the table at ``path`` lacks."""
@@ -216,30 +224,6 @@ def historical_features(spark: SparkSession, path: str, start_date, end_date=Non
     return df
 
 
-@dataclass
-class FeatureService:
-    """A named set of feature views or column subsets served together.
-
-    ``parts`` holds (DataFrame, columns or None); they are joined on the
-    entity keys and date. The first part defines the rows.
-    """
-    name: str
-    parts: list
-    keys: list[str] = field(default_factory=lambda: ["uuid", "profile_type", "lob", "date_part"])
-    description: str = ""
-
-    def to_frame(self) -> DataFrame:
-        frames = []
-        for df, cols in self.parts:
-            picked = [c for c in (cols or df.columns) if c not in self.keys]
-            frames.append(df.select(*self.keys, *picked))
-        out = frames[0]
-        for other in frames[1:]:
-            dup = [c for c in other.columns if c in out.columns and c not in self.keys]
-            out = out.join(other.drop(*dup), self.keys, "left")
-        return out
-
-
 def latest_per_entity(df: DataFrame, keys: list[str], time_col: str = "date_part",
                       tiebreak: list[str] | None = None) -> DataFrame:
     """Latest row per entity key, every column taken from that one row.

@@ -22,10 +22,14 @@ from travelfeat.operators import quality as Q
 from travelfeat.operators import search as S
 from travelfeat.operators import trends as TR
 from travelfeat.operators import users as U
+from travelfeat.operators.feed_summaries import feed_shift, update_summaries
+from travelfeat.operators.recommendations import destination_recommendations as destinations_to_suggest
 from travelfeat.plans import features as FV
+from travelfeat.plans.service import FeatureService, ServedView, features_at
 from travelfeat.session import ensure_utc, table_root
+from travelfeat.sources.online import read_published
 from travelfeat.sources.sinks import read_partitions, write_partitions
-from travelfeat.sources.tables import latest_snapshot, read_table
+from travelfeat.sources.tables import latest_snapshot, read_dated, read_table, table_path
 
 RUN = S.RUN_DATE
 
@@ -227,8 +231,18 @@ def city_sector_rank(spark, root):
     return G.stationary_rank(edges, node_name="city", rank_name="rank")
 
 
+def destination_recommendations(spark, root):
+    return destinations_to_suggest(context_split(spark, root))
+
+
 # quality -----------------------------------------------------------------
 
+def search_feed_shift(spark, root):
+    """Each day of the feed against the week before it, from summaries that are stored once per day."""
+    path = f"{table_root(spark)}/search_summaries/{_stream_tag(spark, root)}"
+    return feed_shift(update_summaries(spark, _t(spark, root, "search_contexts"), path))
+
+
 def entity_key_check(spark, root):
     return Q.entity_key_check(_t(spark, root, "user_profiles"))
 
@@ -294,6 +308,11 @@ def cohort_sizes(spark, root):
     return C.cohort_sizes(cohort_assignment(spark, root))
 
 
+def cohort_moves_weekly(spark, root):
+    return C.cohort_moves_weekly(_t(spark, root, "search_contexts"), _t(spark, root, "bookings"),
+                                 _t(spark, root, "user_profiles"), RUN)
+
+
 def profile_from_searches(spark, root):
     return C.profile_from_searches(_t(spark, root, "search_contexts"), RUN)
 
@@ -304,7 +323,8 @@ def feature_inputs(spark, root) -> FV.FeatureInputs:
     return FV.FeatureInputs(
         search=_t(spark, root, "search_contexts"), profiles=_t(spark, root, "user_profiles"),
         city_countries=_t(spark, root, "city_countries"), city_tiers=_t(spark, root, "city_tiers"),
-        sector_trends=_t(spark, root, "sector_trends"), bookings=_t(spark, root, "bookings"))
+        sector_trends=_t(spark, root, "sector_trends"), bookings=_t(spark, root, "bookings"),
+        attributes=_t(spark, root, "user_attributes"))
 
 
 USER_0_1 = FV.FeatureView(
@@ -328,17 +348,26 @@ def historical_features(spark, root, start=_dt.date(2026, 2, 27)):
     return FV.historical_features(spark, path, start)
 
 
+def propensity_service(spark, root) -> FeatureService:
+    """Features of cohort 0_1 for the propensity model: the user view, and the booking view at most a week old."""
+    return FeatureService(
+        name="user_propensity_0_1", online=True,
+        views=[ServedView("user_0_1", user_features_0_1(spark, root)),
+               ServedView("booking_0_1", booking_features_0_1(spark, root), max_age_days=7)],
+        description="Cohort 0_1 features with the booking side, for the propensity model.")
+
+
 def feature_service(spark, root):
-    view = user_features_0_1(spark, root)
-    value = booking_value_3m(spark, root).withColumns(
-        {"lob": F.lit("df"), "date_part": F.lit(RUN)})
-    service = FV.FeatureService(
-        name="user_propensity_0_1",
-        parts=[(view, None),
-               (value, ["count_bookings_last_3_months", "avg_atv_last_3_months",
-                        "last_booked_lobs", "user_last_booked_recency"])],
-        description="Cohort 0_1 features with recent booking value, for the propensity model.")
-    return service.to_frame()
+    return propensity_service(spark, root).to_frame()
+
+
+def features_at_booking(spark, root, start=_dt.date(2026, 2, 26)):
+    """Training rows: what was known about each booker when they booked, from the stored days of the feature view."""
+    path = f"{table_root(spark)}/user_features_0_1/{_stream_tag(spark, root)}"
+    USER_0_1.complete(spark, feature_inputs(spark, root), start, RUN, path)
+    asked = B.unique_bookings(_t(spark, root, "bookings").where(F.col("booked_at") >= F.lit(start))).select(
+        "booking_id", "uuid", "profile_type", "booked_at")
+    return features_at(spark, path, asked, ["uuid", "profile_type"], time="booked_at")
 
 
 def latest_profile_per_entity(spark, root):
@@ -353,7 +382,7 @@ def online_user_features(spark, root):
     """The run date's feature rows in the lookup table of the view, which stays readable while it is replaced."""
     path = f"{table_root(spark)}/online/{USER_0_1.name}/{_stream_tag(spark, root)}"
     USER_0_1.publish(feature_inputs(spark, root), RUN, path)
-    return read_partitions(spark, path)
+    return read_published(spark, path, USER_0_1.entity)
 
 
 def booking_features_0_1(spark, root):
@@ -361,7 +390,9 @@ def booking_features_0_1(spark, root):
 
 
 def latest_snapshot_read(spark, root, name="sector_trends"):
-    return distinct_rows(latest_snapshot(_t(spark, root, name)))
+    """Distinct rows of the newest day of any table with a ``date_part``."""
+    ensure_utc(spark)
+    return distinct_rows(latest_snapshot(read_dated(spark, table_path(root, name))))
 
 
 # streaming ---------------------------------------------------------------
@@ -383,7 +414,6 @@ def _stream_checkpoint(spark, root, name):
 
 
 def _run_stream(spark, root, name, table, fn):
-    from travelfeat.sources.tables import table_path
     out = _stream_out(spark, root, name)
     return fn(spark, table_path(root, table), out, checkpoint=_stream_checkpoint(spark, root, name))
 
@@ -417,15 +447,25 @@ def user_booking_state_upsert(spark, root):
 
 def search_ingest(spark, root):
     from travelfeat.sources.ingest import search_ingest as ingest
-    from travelfeat.sources.tables import table_path
     store = f"{table_root(spark)}/ingest/search/{_stream_tag(spark, root)}"
     out = ingest(spark, table_path(root, "search_contexts"), store)
     return out["accepted"].select(*read_table(spark, root, "search_contexts").columns)
 
 
+def stored_table_upkeep(spark, root, min_age=0):
+    """Load the search feed twice, free the files of the first load, and report each day's rows and disk use."""
+    from travelfeat.sources.ingest import search_ingest as ingest
+    from travelfeat.sources.upkeep import disk_use, free_replaced
+    store = f"{table_root(spark)}/upkeep/search/{_stream_tag(spark, root)}"
+    for _ in range(2):
+        ingest(spark, table_path(root, "search_contexts"), store)
+    for name in ("accepted", "quarantine", "summary"):
+        free_replaced(spark, f"{store}/{name}", "date_part", min_age)
+    return disk_use(spark, f"{store}/accepted", "date_part")
+
+
 def profile_ingest(spark, root):
     from travelfeat.sources.ingest import profile_ingest as ingest
-    from travelfeat.sources.tables import table_path
     store = f"{table_root(spark)}/ingest/profiles/{_stream_tag(spark, root)}"
     out = ingest(spark, table_path(root, "user_profiles"), store)
     return out["accepted"].select(*read_table(spark, root, "user_profiles").columns, "conflict")
@@ -433,7 +473,6 @@ def profile_ingest(spark, root):
 
 def booking_ingest(spark, root):
     from travelfeat.sources.ingest import booking_ingest as ingest
-    from travelfeat.sources.tables import table_path
     store = f"{table_root(spark)}/ingest/bookings/{_stream_tag(spark, root)}"
     out = ingest(spark, table_path(root, "bookings"), store)
     return out.select("booking_id", "uuid", "profile_type", "lob_name", "booked_at", "booking_day",

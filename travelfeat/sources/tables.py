@@ -52,6 +52,16 @@ USER_PROFILES = T.StructType([
     T.StructField("lob_booking_counts", T.ArrayType(T.ArrayType(S))),
 ])
 
+USER_ATTRIBUTES = T.StructType([
+    T.StructField("uuid", S), T.StructField("profile_type", S), T.StructField("date_part", T.DateType()),
+    *[T.StructField(name, I) for name in ("if_uninstalled", "is_email_verified", "intent_if_coupons", "user_age", "intent_count")],
+    T.StructField("intent_score", D), T.StructField("product_viewed", I), T.StructField("price_bucket", S),
+    *[T.StructField(name, D) for name in ("avg_session_counts", "avg_solo_tag", "avg_couple_tag", "avg_gst_tag")],
+    *[T.StructField(name, I) for name in ("has_android", "has_ios", "has_desktop", "has_pwa", "last_recency", "funnel_depth")],
+    *[T.StructField(f"{name}_pageviews", L) for name in ("listing", "details", "review", "pre_booking", "booking")],
+    T.StructField("count_booking_counts", I),
+])
+
 BOOKINGS = T.StructType([
     T.StructField("booking_id", L), T.StructField("uuid", S), T.StructField("profile_type", S),
     T.StructField("lob_name", S), T.StructField("booked_at", T.TimestampType()),
@@ -78,6 +88,7 @@ SECTOR_TRENDS = T.StructType([
 SCHEMAS = {
     "search_contexts": SEARCH_CONTEXTS,
     "user_profiles": USER_PROFILES,
+    "user_attributes": USER_ATTRIBUTES,
     "bookings": BOOKINGS,
     "city_countries": CITY_COUNTRIES,
     "city_tiers": CITY_TIERS,
@@ -133,6 +144,28 @@ def read_path(spark: SparkSession, path: str, name: str, check: bool = True) ->
     return spark.read.schema(declared).parquet(path)
 
 
+def read_dated(spark: SparkSession, path: str, column: str = "date_part", pattern: str | None = None) -> DataFrame:
+    """Any table with a column of days, declared or not; ``column`` comes back as a date.
+
+    ``pattern`` is the form of days that are stored as text or numbers, such as
+    ``yyyyMMdd``. A filter on such a column of folders still skips the other
+    folders, if it goes through ``stored_days``.
+    """
+    df = spark.read.parquet(path)
+    return df if pattern is None else df.withColumn(column, F.to_date(F.col(column).cast("string"), pattern))
+
+
+def stored_days(spark: SparkSession, path: str, first, last, column: str, pattern: str) -> DataFrame:
+    """Rows of the days from ``first`` to ``last`` of a table whose days are stored in the form ``pattern``.
+
+    The limits are put in the stored form, and so reach the list of folders.
+    The form must sort as the days do, as ``yyyyMMdd`` does.
+    """
+    df = spark.read.parquet(path)
+    low, high = (F.date_format(F.lit(day), pattern).cast(df.schema[column].dataType) for day in (first, last))
+    return df.where(F.col(column).between(low, high)).withColumn(column, F.to_date(F.col(column).cast("string"), pattern))
+
+
 def latest_snapshot(df: DataFrame, time_col: str = "date_part") -> DataFrame:
     """Rows of the newest snapshot of a dated table.
 
