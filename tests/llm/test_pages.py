@@ -2,6 +2,12 @@
 
 import base64
 import hashlib
+import random
+import re
+import time
+from collections import defaultdict
+
+import pytest
 
 from travelfeat.llm import html_text, warc
 
@@ -47,6 +53,55 @@ def test_hosts_with_several_templates_and_names_of_single_pages(spark):
     assert {r.page_id: r.text for r in found.collect()} == texts
 
 
+def test_names_that_mention_other_boxes_keep_their_article(spark):
+    names = ["content with-sidebar", "post comments-open", "article-body no-comments", "entry share-enabled", "story-widget"]
+    texts = [f"Story {i}" + " with some more words" * 9 for i in range(len(names))]
+    pages = [(i, f"http://{i}.example", f"<div class='site-nav'>Menu of things</div><div class='{name}'><p>{text}</p></div>"
+              f"<div class='user-comments'><p>{'I say so too. ' * 40}</p></div>") for i, (name, text) in enumerate(zip(names, texts))]
+    found = html_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert [r.text for r in found.orderBy("page_id").collect()] == texts
+
+
+def plain_outline(page):
+    """Texts and containers of a page of div, article, section and p elements alone, which are all closed."""
+    around, found = [], []
+    for tag, text in re.findall(r"<(/?[a-z]+)[^>]*>([^<]*)", page):
+        if tag.startswith("/"):
+            around.pop()
+        else:
+            around.append(tag)
+        if text:
+            found.append((text, [k for k in range(len(around)) if around[k] != "p"], list(around)))
+    return found
+
+
+def test_containers_score_as_when_each_block_is_added_to_all_around_it():
+    draw = random.Random(6)
+
+    def element(depth):
+        inner = "".join(element(depth + 1) for _ in range(draw.randrange(4))) if depth < 6 else ""
+        tag = draw.choice(["div", "article", "section", "p"]) if inner else "p"
+        tag = "div" if inner and tag == "p" else tag
+        return f"<{tag}>{draw.choice('abc') * draw.randrange(1, 90)}{inner}</{tag}>"
+
+    for _ in range(200):
+        page = f"<body>{element(0)}</body>"
+        expected = defaultdict(float)
+        for text, containers, around in plain_outline(page):
+            for steps, k in enumerate(reversed(containers)):
+                path = ">".join(["", *(around[j] for j in containers if j <= k)][-html_text.PATH_STEPS:])
+                expected[path] += len(text) * 0.7 ** steps * (1.6 if around[k] == "article" else 1)
+        best = max(expected.values())
+        assert html_text.score_containers(html_text.outline(page)) == pytest.approx({p: v / best for p, v in expected.items()})
+
+
+@pytest.mark.parametrize("page", ["<div>" * 20_000 + "deep", "<b>" * 20_000 + "</i></p>" * 20_000 + "deep", "<p class='a b'>x</b>" * 20_000])
+def test_long_nested_pages_take_no_longer_than_flat_ones(page):
+    start = time.process_time()
+    assert html_text.extract(page, set(), {})
+    assert time.process_time() - start < 5
+
+
 def test_archives_hold_equal_payloads_once(spark, tmp_path):
     pages = [(5, "http://a.example/ü?q=1 2", "same"), (3, None, "same"), (9, "http://b.example", "same"), (4, "x", None),
              (6, "y", ""), (7, "z", "Only\r\n\r\none 漢字"), (8, "long", "long " * 500_000), (1, "s", "tiny"), (2, "s", "tiny")]

@@ -11,6 +11,7 @@ the others.
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
 from collections import defaultdict
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from travelfeat.llm.storage import staged
@@ -41,27 +42,44 @@ _ENDS = {"p": frozenset("address article aside blockquote details div dl fieldse
          "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
          "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]),
          "option": frozenset(["option"])}
+_ENDED_BY = {tag: [e for e, tags in _ENDS.items() if tag in tags] for tag in frozenset().union(*_ENDS.values())}
 _BOILERPLATE = re.compile(
     r"^(?:ads?|adverts?|advertisements?|advertising|adsense|banners?|breadcrumbs?|comments?|commentlist|respond|disqus|"
     r"consent|cookies?|gdpr|footer|header|masthead|menus?|nav|navbar|navigation|newsletter|notices?|alerts?|pager|"
     r"pagination|popups?|modal|promos?|promotions?|recommended|related|replies|reply|search|share|sharing|sidebars?|"
     r"sidenav|skip|social|sponsors?|sponsored|subscribe|subscription|toolbar|widgets?|complementary|contentinfo|"
     r"dialog|hidden)$")
+# Beside one of these a word of the list says what the page has, not what the element is: "with-sidebar".
+_STATES = frozenset("with without no has hide show open closed on off enabled disabled".split())
+_READERS = re.compile(r"^(?:comments?|commentlist|respond|disqus|replies|reply)$")
 _CONTENT = re.compile(r"^(?:article|body|content|entry|main|post|story|text)$")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SPACE = re.compile(r"\s+")
 
 # What a page's own scores count beside the rating of its host, which is 0 to 1.
 OWN_SHARE = 0.3
+# Containers that a path names, the innermost ones.
+PATH_STEPS = 12
+# Names and paths that fewer of a host's pages have don't count as its own.
+LEAST_SHARE = 0.01
 
 
 @dataclass
 class Element:
     tag: str
-    path: str
-    left_out: bool
-    names: str = ""
-    parts: list[str] = field(default_factory=list)
+    container: int = 0  # the innermost container around its text
+    doubt: int = 0  # the innermost element around it that may be no part of the article
+    left_out: bool = False
+    inside: bool = False  # whether it is an article, or in one
+
+
+@dataclass
+class Outline:
+    """A page's containers and text blocks in order. Number 0 stands for no container, or no doubt."""
+    paths: list[str] = field(default_factory=lambda: [""])
+    around: list[int] = field(default_factory=lambda: [0])
+    doubts: list[int] = field(default_factory=lambda: [0])  # for each doubted element the one around it
+    blocks: list[tuple[int, int, str, int]] = field(default_factory=list)  # container, doubt, text, characters in links
 
 
 def _attributes(text: str) -> tuple[str, bool]:
@@ -76,32 +94,44 @@ def _attributes(text: str) -> tuple[str, bool]:
     return " ".join(names), hidden
 
 
-def _boilerplate(tag: str, names: str, hidden: bool, inside: bool) -> bool:
-    """Whether an element is no part of an article. A header inside an article belongs to it."""
+def _boilerplate(tag: str, names: str, hidden: bool, inside: bool) -> str:
+    """``no`` if an element may be part of an article, ``yes`` if it is none, else ``maybe``.
+
+    A header inside an article belongs to it. A name that has other words
+    beside one of the list leaves a doubt, unless it is about comments.
+    """
     if hidden or tag in _NEVER or (tag == "header" and not inside):
-        return True
+        return "yes"
     if tag in ("body", "html", "main", "article"):
-        return False
-    words = [w.lower() for name in names.split() for w in _WORDS.findall(name)]
-    return any(map(_BOILERPLATE.match, words)) and not (inside and "header" in words and len(words) == 1)
+        return "no"
+    found = "no"
+    for name in names.split():
+        words = [w.lower() for w in _WORDS.findall(name)]
+        listed = [w for w in words if _BOILERPLATE.match(w)]
+        if not listed or not _STATES.isdisjoint(words) or inside and words == ["header"]:
+            continue
+        if inside or len(listed) == len(words) or any(map(_READERS.match, listed)):
+            return "yes"
+        found = "maybe"
+    return found
 
 
-def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """The page's text blocks in order: paths of the containers around each, outermost first; the text;
-    how many of its characters are links. Boilerplate elements and what they hold are left out."""
+def outline(page: str | None) -> Outline:
+    """The page's text blocks and the containers around them, without boilerplate elements and what they hold.
+
+    A doubted element stays if it holds most of the text outside links.
+    """
     page = page or ""
-    open_elements = [Element("", "", False)]
+    found, open_elements, counts = Outline(), [Element("")], defaultdict(int)
     pieces: list[str] = []
-    linked = 0
-    at = 0
+    linked = at = 0
 
-    def block() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def end_block() -> None:
         nonlocal linked
-        text = _SPACE.sub(" ", html.unescape("".join(pieces))).strip()
+        text = _SPACE.sub(" ", html.unescape("".join(pieces))).strip() if pieces else ""
         pieces.clear()
         if text:
-            around = tuple(e.path for e in open_elements if e.tag in _CONTAINERS)
-            yield around or ("",), text, min(linked, len(text))
+            found.blocks.append((open_elements[-1].container, open_elements[-1].doubt, text, min(linked, len(text))))
         linked = 0
 
     def add(text: str) -> None:
@@ -111,6 +141,11 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
             if any(e.tag == "a" for e in open_elements[-4:]):
                 linked += len(text)
 
+    def close(depth: int) -> None:
+        for element in open_elements[depth:]:
+            counts[element.tag] -= 1
+        del open_elements[depth:]
+
     while match := _TOKEN.search(page, at):
         add(page[at:match.start()])
         at = match.end()
@@ -119,12 +154,15 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
             continue
         tag = tag.lower()
         if tag not in _INLINE:
-            yield from block()
+            end_block()
         if closing:
-            depth = next((k for k in range(len(open_elements) - 1, 0, -1) if open_elements[k].tag == tag), 0)
-            # A stray end tag of an inline element doesn't close the block around it.
-            if depth and (tag not in _INLINE or all(e.tag in _INLINE for e in open_elements[depth:])):
-                del open_elements[depth:]
+            if counts[tag]:
+                depth = len(open_elements) - 1
+                # A stray end tag of an inline element doesn't close the block around it.
+                while open_elements[depth].tag != tag and (tag not in _INLINE or open_elements[depth].tag in _INLINE):
+                    depth -= 1
+                if open_elements[depth].tag == tag:
+                    close(depth)
             continue
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(page, at)
@@ -132,36 +170,70 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
             continue
         if tag in _VOID or rest.endswith("/") and tag not in _CONTAINERS:
             continue
-        for k in range(len(open_elements) - 1, 0, -1):
+        if any(counts[ended] for ended in _ENDED_BY.get(tag, ())):
+            k = len(open_elements) - 1
+            while open_elements[k].tag in _INLINE:
+                k -= 1
             if tag in _ENDS.get(open_elements[k].tag, ()):
-                del open_elements[k:]
-                break
-            if open_elements[k].tag not in _INLINE:
-                break
+                close(k)
         above = open_elements[-1]
         names, hidden = _attributes(rest) if rest else ("", False)
-        inside = any(e.tag in ("article", "main") for e in open_elements)
-        classes = ".".join(sorted({re.sub(r"[\d.>]+", "", n) for n in names.split()} - {""}))
-        path = f"{above.path}>{tag}" + f".{classes}" * bool(classes) if tag in _CONTAINERS else above.path
-        open_elements.append(Element(tag, path, above.left_out or _boilerplate(tag, names, hidden, inside)))
+        boilerplate = "yes" if above.left_out else _boilerplate(tag, names, hidden, above.inside)
+        element = Element(tag, above.container, above.doubt, boilerplate == "yes", above.inside or tag in ("article", "main"))
+        if tag in _CONTAINERS and not element.left_out:
+            classes = ".".join(sorted({re.sub(r"[\d.>]+", "", n) for n in names.split()} - {""}))
+            steps = found.paths[above.container].split(">")[1 - PATH_STEPS:]
+            element.container = len(found.paths)
+            found.paths.append(">".join([*steps, tag + f".{classes}" * bool(classes)]))
+            found.around.append(above.container)
+        if boilerplate == "maybe":
+            element.doubt = len(found.doubts)
+            found.doubts.append(above.doubt)
+        open_elements.append(element)
+        counts[tag] += 1
     add(page[at:])
-    yield from block()
-
-
-def score_containers(found: list[tuple[tuple[str, ...], str, int]]) -> dict[str, float]:
+    end_block()
+    if len(found.doubts) > 1:
+        _settle_doubts(found)
+    return found
+
+
+def _settle_doubts(found: Outline) -> None:
+    """Drop the blocks of doubted elements that hold half of the page's text or less."""
+    held = [0] * len(found.doubts)
+    for _, doubt, text, linked in found.blocks:
+        held[doubt] += max(0, len(text) - 2 * linked)
+    for doubt in range(len(held) - 1, 0, -1):  # inner elements have higher numbers
+        held[found.doubts[doubt]] += held[doubt]
+    dropped = [False] * len(held)
+    for doubt in range(1, len(held)):
+        dropped[doubt] = dropped[found.doubts[doubt]] or 2 * held[doubt] <= held[0]
+    found.blocks = [block for block in found.blocks if not dropped[block[1]]]
+
+
+def score_containers(found: Outline) -> dict[str, float]:
     """How much each container around a page's blocks looks like the article; the best one has 1.
 
     A block counts by its characters outside links, in full for the
     container right around it and less for each one further out. Containers
     that are named like an article count more.
     """
+    held: dict[int, float] = defaultdict(float)
+    for container, _, text, linked in found.blocks:
+        held[container] += max(0, len(text) - 2 * linked)
     scores: dict[str, float] = defaultdict(float)
-    for around, text, linked in found:
-        weight = max(0, len(text) - 2 * linked)
-        for steps, path in enumerate(reversed(around)):
-            last = path.rpartition(">")[2].lower()
-            named = any(map(_CONTENT.match, re.findall(r"[a-z]+", last))) and not last.startswith("body")
-            scores[path] += weight * 0.7 ** steps * (1.6 if named else 1)
+    waiting = [-container for container in held]
+    heapq.heapify(waiting)  # inner containers have higher numbers
+    while waiting:
+        container = -heapq.heappop(waiting)
+        path = found.paths[container]
+        last = path.rpartition(">")[2].lower()
+        named = any(map(_CONTENT.match, re.findall(r"[a-z]+", last))) and not last.startswith("body")
+        scores[path] += held[container] * (1.6 if named else 1)
+        if around := found.around[container]:
+            if around not in held:
+                heapq.heappush(waiting, -around)
+            held[around] += 0.7 * held[container]
     best = max(scores.values(), default=0) or 1
     return {path: score / best for path, score in scores.items()}
 
@@ -174,28 +246,31 @@ def shared_path(path: str, names: set[str]) -> str:
 
 def extract(page: str | None, names: set[str], ratings: dict[str, float]) -> str:
     """Text inside the page's best container, by the host's ``ratings`` of shared paths and the page's own scores."""
-    found = list(blocks(page))
+    found = outline(page)
     values = {path: ratings.get(shared_path(path, names), 0) + OWN_SHARE * score
               for path, score in score_containers(found).items()}
     best = max(values, key=values.get, default=None)
-    return " ".join(text for around, text, _ in found if not values[best] or best in around)
+    if best is None or not values[best]:
+        return " ".join(text for _, _, text, _ in found.blocks)
+    inside: list[bool] = []
+    for path, around in zip(found.paths, found.around):
+        inside.append(path == best or bool(around) and inside[around])
+    return " ".join(text for container, _, text, _ in found.blocks if inside[container])
 
 
-def _most_common(counted: DataFrame, column: str, most: int) -> DataFrame:
-    """For each host the ``most`` values of ``column`` that the most pages have, without those of a single page."""
-    order = Window.partitionBy("host").orderBy(F.desc("pages"), column)
-    return (counted.where("pages > 1").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-            .drop("place"))
+def _common(counted: DataFrame, hosts: DataFrame) -> DataFrame:
+    """What several pages of a host have, and at least ``LEAST_SHARE`` of them: few for each host, as pages have few each."""
+    return counted.join(hosts, "host").where((F.col("pages") > 1) & (F.col("pages") >= LEAST_SHARE * F.col("all_pages")))
 
 
-def host_ratings(rows: DataFrame, most: int) -> DataFrame:
+def host_ratings(rows: DataFrame) -> DataFrame:
     """For each ``host`` of ``rows`` (with ``html``) the ``names`` that its pages share, and ``paths`` with their ``ratings``."""
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             votes: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
             for host, text in zip(batch["host"], batch["html"]):
-                scores = score_containers(list(blocks(text)))
+                scores = score_containers(outline(text))
                 best = max(scores, key=scores.get, default=None)
                 for path, score in scores.items():
                     votes[host, path][0] += path == best and score > 0
@@ -215,23 +290,24 @@ def host_ratings(rows: DataFrame, most: int) -> DataFrame:
     votes = staged(summed(rows.select("host", "html").mapInPandas(vote, kind)), "page-votes")
     named = (votes.select("host", "pages", F.explode(F.split(F.substring_index("path", ">", -1), r"\.")).alias("name"))
              .groupBy("host", "name").agg(F.sum("pages").alias("pages")))
-    names = _most_common(named, "name", most).groupBy("host").agg(F.collect_list("name").alias("names"))
+    hosts = rows.groupBy("host").agg(F.count("*").alias("all_pages"))
+    names = _common(named, hosts).groupBy("host").agg(F.collect_list("name").alias("names"))
     shared = summed(votes.join(names, "host", "left").mapInPandas(share, kind))
-    return (_most_common(shared, "path", most).groupBy("host")
+    # A path that is never the best has no say, whether it is listed or not.
+    return (_common(shared.where("best > 0"), hosts).groupBy("host")
             .agg(F.collect_list(F.struct("path", (F.col("best") / F.col("pages")).alias("rating"))).alias("rated"))
             .join(names, "host", "left")
             .select("host", "names", F.col("rated.path").alias("paths"), F.col("rated.rating").alias("ratings")))
 
 
-def extract_pages(pages: DataFrame, page: str = "page_id", url: str = "url", html_column: str = "html",
-                  most: int = 300) -> DataFrame:
+def extract_pages(pages: DataFrame, page: str = "page_id", url: str = "url", html_column: str = "html") -> DataFrame:
     """``page``, ``url``, ``text`` and ``n_chars`` of every row.
 
     Each page has one vote, so long pages don't outvote others. Pages without
-    a host vote together. Classes and ids that no other page of the host has,
-    such as a title, don't set its paths apart. Of each host the ``most``
-    common names and paths are known; for others the page's own scores
-    decide. A null or empty page has an empty text. Repeated rows stay.
+    a host vote together. Classes and ids that hardly any page of the host has,
+    such as a title, don't set its paths apart; for templates as rare as that
+    the page's own scores decide. A null or empty page has an empty text.
+    Repeated rows stay.
     """
     page_type = pages.schema[page].dataType.simpleString()
     rows = pages.select(F.col(f"`{page}`").alias("page"), F.col(f"`{url}`").alias("url"),
@@ -246,6 +322,6 @@ def extract_pages(pages: DataFrame, page: str = "page_id", url: str = "url", htm
             yield pd.DataFrame({"page": batch["page"], "url": batch["url"], "text": texts,
                                 "n_chars": [len(t) for t in texts]})
 
-    return (rows.join(host_ratings(rows, most), "host", "left").select("page", "url", "html", "names", "paths", "ratings")
+    return (rows.join(host_ratings(rows), "host", "left").select("page", "url", "html", "names", "paths", "ratings")
             .mapInPandas(read, f"page {page_type}, url string, text string, n_chars long")
             .withColumnRenamed("page", page).withColumnRenamed("url", url))
