@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from travelfeat.sources.tables import SCHEMAS
-from travelfeat.streaming import jobs
+from travelfeat.operators.sessions import search_sessions
+from travelfeat.streaming import jobs, sessions
 
 
 def searches(spark, rows):
@@ -29,11 +30,11 @@ def test_late_rows_count_in_their_window(spark, tmp_path):
         searches(spark, rows).repartition(2).write.mode("append").parquet(path)
         found = jobs.hourly_search_windows(spark, path, out, checkpoint=f"{tmp_path}/checkpoint").collect()
     assert [(r.lob, r.n_rows, r.n_users, r.hits) for r in found] == [("df", 5, 3, 9)]
-    sessions = jobs.search_session_windows(spark, path, f"{tmp_path}/sessions", checkpoint=f"{tmp_path}/other").collect()
-    assert sorted((r.uuid, r.n_rows) for r in sessions) == [("u", 3), ("v", 1), ("w", 1)]
+    found = sessions.search_session_windows(spark, path, f"{tmp_path}/sessions", checkpoint=f"{tmp_path}/other").collect()
+    assert sorted((r.uuid, r.n_rows) for r in found) == [("u", 3), ("v", 1), ("w", 1)]
 
 
-@pytest.mark.parametrize("stream", [jobs.search_stream_rollup, jobs.hourly_search_windows, jobs.search_session_windows])
+@pytest.mark.parametrize("stream", [jobs.search_stream_rollup, jobs.hourly_search_windows, sessions.search_session_windows])
 def test_a_stop_between_rows_and_result_loses_nothing(spark, tmp_path, monkeypatch, stream):
     path, out, write = f"{tmp_path}/searches", f"{tmp_path}/out", jobs.write_partitions
     searches(spark, FIRST).write.parquet(path)
@@ -42,8 +43,31 @@ def test_a_stop_between_rows_and_result_loses_nothing(spark, tmp_path, monkeypat
         raise RuntimeError("stopped")
 
     monkeypatch.setattr(jobs, "write_partitions", stopped)
+    monkeypatch.setattr(sessions, "write_partitions", stopped)
     with pytest.raises(Exception, match="stopped"):
         stream(spark, path, out, checkpoint=f"{tmp_path}/checkpoint")
     monkeypatch.setattr(jobs, "write_partitions", write)
+    monkeypatch.setattr(sessions, "write_partitions", write)
     again = stream(spark, path, out, checkpoint=f"{tmp_path}/checkpoint")
     assert again.agg(F.sum("n_rows")).first()[0] == 3
+
+
+def test_sessions_close_once_and_late_visits_correct_them(spark, tmp_path):
+    """Visits every 20 minutes over two midnights, a gap that a late visit fills, and a later day that closes them."""
+    path, out = f"{tmp_path}/searches", f"{tmp_path}/out"
+
+    def visit(user, minutes, arrives=0):
+        time = TIME + dt.timedelta(minutes=minutes)
+        return (user, "df", 1, time.date() + dt.timedelta(days=arrives), time)
+
+    batches = [[visit("long", 20 * k) for k in range(130) if k != 60] + [visit("short", 5), visit("short", 90)],
+               [visit("other", 60 * 24 * 9)], [visit("long", 20 * 60, arrives=10), visit("short", 850)]]
+    closed = []
+    for rows in batches:
+        searches(spark, rows).write.mode("append").parquet(path)
+        got = sessions.search_session_windows(spark, path, out, checkpoint=f"{tmp_path}/checkpoint")
+        expected = search_sessions(spark.read.parquet(path))
+        assert sorted(map(tuple, got.drop("closed").collect())) == sorted(map(tuple, expected.collect()))
+        closed.append({r.uuid: r.closed for r in got.collect()})
+    assert closed[0] == {"long": False, "short": False} and closed[1] == {"long": True, "short": True, "other": False}
+    assert closed[2] == closed[1]

@@ -13,6 +13,7 @@ from travelfeat.functions.stats import nearest_rank_quantiles
 from travelfeat.functions.text import status_norm
 from travelfeat.functions.dates import date_lit
 from travelfeat.operators.search import RUN_DATE, split_sector, window_bounds
+from travelfeat.session import materialize
 
 USER = ["uuid", "profile_type"]
 
@@ -70,14 +71,13 @@ def hit_count_quantiles_approx(search: DataFrame) -> DataFrame:
 def heavy_hitter_sectors(search: DataFrame, share: float = 0.01) -> DataFrame:
     """Sectors holding at least ``share`` of all hits, with their hit totals.
 
-    Sector sums are a partial aggregation; the feed total is one scalar
-    aggregate over a single projected column. Totals are exact.
+    The feed is read once; its total is that of the sector sums. Totals are exact.
     """
     rows = search.where(F.col("hit_counts").isNotNull() & F.col("minimal_sc").contains("::"))
     source, destination = first_two_pieces(F.col("minimal_sc"))
-    total = rows.agg(F.sum("hit_counts")).first()[0] or 0
-    sectors = rows.groupBy(source.alias("source"), destination.alias("destination")).agg(
-        F.sum("hit_counts").alias("approx_hits"))
+    sectors = materialize(rows.groupBy(source.alias("source"), destination.alias("destination")).agg(
+        F.sum("hit_counts").alias("approx_hits")), "sector-hits")
+    total = sectors.agg(F.sum("approx_hits")).first()[0] or 0
     return sectors.where(F.col("approx_hits") >= F.lit(share * total))
 
 

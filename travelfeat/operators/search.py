@@ -9,6 +9,8 @@ account that holds a large share of the feed is spread over many tasks.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,12 +141,16 @@ def booked_flags(flights: DataFrame) -> DataFrame:
     if_booked_sector is 1 once the user's sector has a booked row at or before
     this visit time (peers included, null times first). It equals a running
     max, but is computed from a per-sector aggregate joined back, so a hot
-    sector is pre-aggregated instead of sorted in one task. if_booked_sc is
-    the max over rows of the same context and the same visit time.
+    sector is pre-aggregated instead of sorted in one task. if_booked_sc is 1
+    if a row of the same context and the same visit time is booked; only
+    booked contexts are looked up.
     """
     firsts = _sector_first_booking(flights, "if_booked")
-    same_time = Window.partitionBy(*CONTEXT, "min_visit_start_time")
-    out = (flights.withColumn("if_booked_sc", F.max("if_booked").over(same_time))
+    moment = [*CONTEXT, "min_visit_start_time"]
+    booked = flights.where("if_booked = 1").select(*[F.col(c).alias(f"__{c}") for c in moment]).distinct()
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in moment])
+    out = (flights.join(booked.withColumn("__booked", F.lit(1)), same, "left")
+           .withColumn("if_booked_sc", F.coalesce("__booked", F.lit(0)))
            .join(firsts, SECTOR, "left")
            .withColumn("if_booked_sector", _sector_flag()))
     return out.select("uuid", "profile_type", "source", "destination", "min_visit_start_time",

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from travelfeat.functions.dates import as_date, date_lit
@@ -96,6 +96,21 @@ def sector_trend_build(search: DataFrame, days: int = TREND_DAYS) -> DataFrame:
                                           e.getField("__n") / F.col("__tot")))).alias("sector_to_lob_probs")))
 
 
+def extend_trends(spark: SparkSession, search: DataFrame, day, path: str, days: int = TREND_DAYS) -> DataFrame:
+    """Bring the trend table at ``path`` up to date with the searches of a new day.
+
+    The day is a target of the ``days`` days up to itself, so these are
+    rebuilt, from their own searches and those of later days if the new one
+    came late. Older days are neither read nor written.
+    """
+    last = as_date(day)
+    first = last - timedelta(days=days - 1)
+    rows = search.where(F.col("date_part").between(date_lit(first), date_lit(last + timedelta(days=days - 1))))
+    rebuilt = sector_trend_build(rows, days).where(F.col("date_part") <= date_lit(last))
+    write_partitions(rebuilt, path, "date_part", [first + timedelta(days=k) for k in range(days)])
+    return read_partitions(spark, path, "date_part").select(*TREND_KEY, "sector_to_lob_probs")
+
+
 def lob_prior(trends: DataFrame) -> DataFrame:
     """Per (lob, day): mean over the non-null maps of each target's probability."""
     maps = distinct_rows(trends).where(F.col("sector_to_lob_probs").isNotNull())

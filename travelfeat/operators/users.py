@@ -2,8 +2,8 @@
 lob flags, default fills and the per-row map features.
 
 Per-row features use higher-order array functions, so they stay inside the
-scan stage with no shuffle; joins are against small dimension tables that are
-broadcast only behind a row-count bound.
+scan stage with no shuffle; joins are against small dimension tables, which
+adaptive execution broadcasts once their size is known.
 """
 
 from __future__ import annotations

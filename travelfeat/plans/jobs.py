@@ -28,7 +28,7 @@ from travelfeat.plans import features as FV
 from travelfeat.plans.service import FeatureService, ServedView, features_at
 from travelfeat.session import ensure_utc, table_root
 from travelfeat.sources.online import read_published
-from travelfeat.sources.sinks import read_partitions, write_partitions
+from travelfeat.sources.sinks import current_partitions, read_partitions, write_partitions
 from travelfeat.sources.tables import latest_snapshot, read_dated, read_table, table_path
 
 RUN = S.RUN_DATE
@@ -111,6 +111,9 @@ def users_scope(spark, root):
 
 
 def city_country_mapper(spark, root):
+    """The mapper; cities with several countries are reported in table ``city_country_conflicts`` beside it."""
+    report = f"{table_root(spark)}/city_country_conflicts/{_stream_tag(spark, root)}"
+    write_partitions(city_country_conflicts(spark, root), report)
     return U.city_country_mapper(_t(spark, root, "city_countries"))
 
 
@@ -120,7 +123,8 @@ def city_country_conflicts(spark, root):
 
 def home_location_tier(spark, root):
     users = _users(spark, root)
-    out = U.home_location_tier(users, city_country_mapper(spark, root), _t(spark, root, "city_tiers"))
+    mapper = U.city_country_mapper(_t(spark, root, "city_countries"))
+    out = U.home_location_tier(users, mapper, _t(spark, root, "city_tiers"))
     return out.select("uuid", "profile_type", "home_location", "country_code", "home_town", "home_tier")
 
 
@@ -170,6 +174,14 @@ def sector_trend_build(spark, root):
     return read_partitions(spark, path, "date_part").select("last_location", "lob", "date_part", "sector_to_lob_probs")
 
 
+def sector_trend_refresh(spark, root, day=RUN):
+    """The built trend table after searches of ``day`` arrived: only the week up to it is read and rebuilt."""
+    path = f"{table_root(spark)}/sector_trends_built/{_stream_tag(spark, root)}"
+    if not current_partitions(spark, path):
+        sector_trend_build(spark, root)
+    return TR.extend_trends(spark, _t(spark, root, "search_contexts"), day, path)
+
+
 def trend_map_check(spark, root):
     return TR.trend_map_check(_t(spark, root, "sector_trends"))
 
@@ -429,8 +441,8 @@ def hourly_search_windows(spark, root):
 
 
 def search_session_windows(spark, root):
-    from travelfeat.streaming import jobs as SJ
-    return _run_stream(spark, root, "search_session_windows", "search_contexts", SJ.search_session_windows)
+    from travelfeat.streaming.sessions import COLUMNS, search_session_windows as sessions
+    return _run_stream(spark, root, "search_session_windows", "search_contexts", sessions).select(*COLUMNS)
 
 
 def booking_stream_dedupe(spark, root):

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from travelfeat.functions.dates import utc_date
 from travelfeat.functions.rows import row_key_columns
 from travelfeat.operators import bookings as B
-from travelfeat.operators.sessions import search_sessions
 from travelfeat.session import checkpoint_root, ensure_utc
 from travelfeat.sources.sinks import current_partitions, path_exists, read_partitions, write_partitions
 from travelfeat.sources.tables import SCHEMAS
@@ -126,27 +125,6 @@ def hourly_search_windows(spark: SparkSession, path: str, out: str, checkpoint:
     return read_partitions(spark, result, "window_day").select("window_start", "window_end", "lob", "n_rows", "n_users", "hits")
 
 
-def search_session_windows(spark: SparkSession, path: str, out: str, checkpoint: str | None = None, buckets: int = 64) -> DataFrame:
-    """30-minute-gap sessions per uuid, maintained as rows arrive.
-
-    Sessions of the uuids a batch touches are recomputed from the row store
-    (a late row can merge two sessions) and written over the uuid-hash
-    buckets those uuids live in.
-    """
-    store, result = f"{out}/rows", f"{out}/result"
-    bucket = F.pmod(F.xxhash64("uuid"), F.lit(buckets))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.col("min_visit_start_time").isNotNull())
-        rows = store_new_rows(spark, batch, store, "uuid_bucket", bucket).drop("row_digest", "uuid_bucket")
-        sessions = search_sessions(rows, distinct_input=True).withColumn("uuid_bucket", bucket)
-        write_partitions(sessions, result, "uuid_bucket")
-
-    run_merge_stream(read_stream(spark, path, "search_contexts"), "search_session_windows", merge, checkpoint)
-    return read_partitions(spark, result, "uuid_bucket").select("uuid", "session_start", "last_visit", "n_rows",
-                                                              "n_contexts", "hits")
-
-
 BOOKING_COLUMNS = ["booking_id", "uuid", "lob_name", "booked_at", "amount", "status"]
 
 
