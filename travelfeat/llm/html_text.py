@@ -322,6 +322,8 @@ def extract_pages(pages: DataFrame, page: str = "page_id", url: str = "url", htm
             yield pd.DataFrame({"page": batch["page"], "url": batch["url"], "text": texts,
                                 "n_chars": [len(t) for t in texts]})
 
-    return (rows.join(host_ratings(rows), "host", "left").select("page", "url", "html", "names", "paths", "ratings")
+    # Written first, the ratings have a known size: few hosts are then sent to all tasks, and pages needn't gather by host.
+    ratings = staged(host_ratings(rows), "host-ratings")
+    return (rows.join(ratings, "host", "left").select("page", "url", "html", "names", "paths", "ratings")
             .mapInPandas(read, f"page {page_type}, url string, text string, n_chars long")
             .withColumnRenamed("page", page).withColumnRenamed("url", url))
