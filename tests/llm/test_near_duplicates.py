@@ -88,6 +88,43 @@ def test_most_links_are_found_over_many_cells(spark, monkeypatch):
     assert 0.9 * true <= got <= true
 
 
+def test_exact_comparison_finds_all_links_over_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 8)
+    monkeypatch.setattr(vectors, "PART", 50)
+    values = _vectors(np.random.default_rng(5), 40, 64)
+    found = vectors.near_duplicates(spark.createDataFrame([*enumerate(values)], "vec_id long, embedding array<double>"), exact=True)
+    linked = _linked(values)
+    links = np.bincount(np.array(linked).ravel(), minlength=len(values)).tolist()
+    assert sorted(map(tuple, found.collect())) == sorted(zip(range(len(values)), links, components(range(len(values)), linked)))
+
+
+def _at_cosine(rng, count, dimensions, cosine):
+    """Pairs of random unit vectors with the given cosine."""
+    a, b = rng.normal(size=(2, count, dimensions))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    return a, cosine * a + np.sqrt(1 - cosine ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("dimensions", [2, 13, 64, 768])
+def test_codes_keep_every_pair_at_the_threshold(dimensions):
+    own, other = _at_cosine(np.random.default_rng(6), 500, dimensions, 0.9)
+    codes, factors = vectors.encode(other)
+    assert np.diag(vectors.may_reach(own, codes, factors, 0.9, np.inf)).all()
+    assert np.diag(vectors.may_reach(own, codes, factors, 0.9, vectors.CONFIDENCE)).mean() > 0.99
+    if dimensions >= 64:  # and rule out nearly all others
+        assert vectors.may_reach(own, codes, factors, 0.9, np.inf).mean() < 0.01
+
+
+@pytest.mark.parametrize("bits", [4, 12, 20])
+def test_near_copies_visit_each_other_in_any_number_of_cells(bits):
+    own, other = _at_cosine(np.random.default_rng(7), 3000, 64, 0.9)
+    a, b = (vectors.probe_cells(side, bits, 2 ** (bits // 2)) for side in (own, other))
+    assert all(len(set(row)) == 2 ** (bits // 2) for row in a.tolist()[:50])
+    met = (a == b[:, :1]).any(axis=1) | (b == a[:, :1]).any(axis=1)
+    assert met.mean() > 0.9
+
+
 def test_empty_tables_have_no_groups(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string"), 3, 3).count() == 0
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0

@@ -43,6 +43,22 @@ def unit_vectors(column: pa.Array) -> list[np.ndarray | None]:
     return out
 
 
+@functools.cache
+def likely_flips(bits: int, count: int) -> np.ndarray:
+    """Rows of 0 and 1: up to ``count`` sets of coordinates, sorted by closeness to 0, whose signs are likeliest to differ in a near copy.
+
+    The cost of a set is taken as the sum of its squared ranks; the set of none comes first.
+    """
+    sets, cost = np.zeros((1, bits), np.int64), np.zeros(1)
+    for rank in range(bits):
+        added = sets.copy()
+        added[:, rank] = 1
+        sets, cost = np.concatenate([sets, added]), np.concatenate([cost, cost + (rank + 1) ** 2])
+        best = np.argsort(cost, kind="stable")[:count]
+        sets, cost = sets[best], cost[best]
+    return sets
+
+
 def probe_cells(rotated: np.ndarray, bits: int, probes: int) -> np.ndarray:
     """The cells nearest to each vector, its own first: a cell is the signs of the first ``bits`` coordinates.
 
@@ -51,36 +67,44 @@ def probe_cells(rotated: np.ndarray, bits: int, probes: int) -> np.ndarray:
     """
     first = rotated[:, :bits]
     home = (first > 0) @ (1 << np.arange(bits, dtype=np.int64))
-    loose = np.argsort(np.abs(first), axis=1)[:, :min(bits, 12)]
-    flips = np.arange(1 << loose.shape[1])
-    masks = (flips[:, None] >> np.arange(loose.shape[1])) & 1
-    cost = np.take_along_axis(first ** 2, loose, axis=1) @ masks.T
+    loose = np.argsort(np.abs(first), axis=1)
+    flips = likely_flips(bits, 4 * probes)
+    cost = np.take_along_axis(first ** 2, loose, axis=1) @ flips.T
     best = np.argsort(cost, axis=1, kind="stable")[:, :probes]
-    flipped = ((1 << loose.astype(np.int64))[:, None, :] * masks[best]).sum(axis=2)
+    flipped = ((1 << loose.astype(np.int64))[:, None, :] * flips[best]).sum(axis=2)
     return home[:, None] ^ flipped
 
 
-def compare(own: np.ndarray, other: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (row of ``own``, row of ``other``) of unit vectors with a cosine of at least ``threshold``.
+def encode(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed signs of each row, and its correction factor: the inner product of the row and its code scaled to length 1."""
+    return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
 
-    ``other`` is seen through its code, the signs after a random rotation,
-    and one stored factor, the inner product of vector and code. Code times
-    query over that factor estimates the cosine without bias, and its error
-    is bounded by a term that falls with the root of the dimension. Only pairs whose bound
-    reaches the threshold are computed exactly, in double precision.
+
+def may_reach(own: np.ndarray, codes: np.ndarray, factors: np.ndarray, threshold: float, confidence: float) -> np.ndarray:
+    """Which rotated vectors (rows) and codes (columns) may have a cosine of at least ``threshold``.
+
+    The inner product of vector and code over the factor estimates the
+    cosine without bias. Its error is the part of the code that lies off the
+    coded vector: at most ``confidence`` standard errors, which fall with the
+    root of the dimension, and for pairs at the threshold never more than
+    the sine of their angle. With an infinite ``confidence`` no pair is lost.
     """
     d = own.shape[1]
-    turn = rotation(d)
-    turned = other @ turn
-    code = np.where(turned > 0, np.float32(1), np.float32(-1)) / np.float32(math.sqrt(d))
-    factor = (code * turned).sum(axis=1)
-    spread = CONFIDENCE * np.sqrt(np.maximum(0, 1 - factor ** 2)) / factor / math.sqrt(max(1, d - 1))
-    estimate = ((own @ turn).astype(np.float32) @ code.T) / factor.astype(np.float32)
-    left, right = np.nonzero(estimate + spread.astype(np.float32) >= threshold - 1e-5)
-    near = [np.einsum("ij,ij->i", own[left[k:k + 65536]], other[right[k:k + 65536]]) >= threshold
-            for k in range(0, len(left), 65536)]
-    keep = np.concatenate([np.zeros(0, bool), *near])
-    return left[keep], right[keep]
+    signs = np.unpackbits(codes, axis=1, count=d).astype(np.float32) * 2 - 1
+    estimate = (own.astype(np.float32) @ signs.T) / (factors * math.sqrt(d)).astype(np.float32)
+    off = np.sqrt(np.maximum(0, 1 - factors ** 2)) / factors
+    error = off * min(confidence / math.sqrt(max(1, d - 1)), math.sqrt(max(0, 1 - threshold ** 2)))
+    return estimate >= (threshold - error - 1e-5).astype(np.float32)
+
+
+def visits(cells: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """Whether each row of ``cells`` holds each of ``homes``."""
+    known, at = np.unique(homes, return_inverse=True)
+    place = np.minimum(np.searchsorted(known, cells), len(known) - 1)
+    seen = np.zeros((len(cells), len(known)), bool)
+    row, column = np.nonzero(known[place] == cells)
+    seen[row, place[row, column]] = True
+    return seen[:, at]
 
 
 def spanning_pairs(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -105,7 +129,7 @@ def spanning_pairs(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.nda
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_id",
-                    vector: str = "embedding") -> DataFrame:
+                    vector: str = "embedding", exact: bool = False) -> DataFrame:
     """Every row's ``key``, ``n_links`` (other rows with a cosine of at least ``threshold``) and
     ``component_id`` (the smallest key reachable over links, its own included).
 
@@ -113,10 +137,14 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_
     link with nothing, nor do vectors of different lengths. Equal vectors
     are compared once and counted as often as they occur.
 
-    A vector visits the cells where near copies are likeliest, about the
-    root of the number of cells; a pair is missed if neither visits the
-    other's own cell, some 5 in 100 at a cosine of 0.9 and fewer above. No
-    link below the threshold is ever made.
+    Each distinct vector is stored with its binary code and correction
+    factor. Codes alone visit the cells where near copies are likeliest,
+    about the root of the number of cells; full vectors follow only those
+    codes that may reach the threshold there. A pair is missed if neither
+    visits the other's own cell, some 5 in 100 at a cosine of 0.9 and fewer
+    above. No link below the threshold is ever made. ``exact`` compares the
+    codes of all vectors and misses no pair, in time that grows with the
+    square of their number.
     """
     kind = vectors.schema[key].dataType.simpleString()
 
@@ -131,64 +159,95 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_
 
     rows = staged(vectors.select(F.col(f"`{key}`").alias("key"), F.col(f"`{vector}`").alias("vector"))
                   .mapInArrow(hashed, f"key {kind}, digest binary, unit binary"), "vectors")
-    distinct = staged(rows.where("digest is not null").groupBy("digest").agg(
-        F.min("key").alias("smallest"), F.count("*").alias("copies"), F.min("unit").alias("unit"))
-        .withColumn("id", F.monotonically_increasing_id()), "vectors")
-    bits = max(0, round(math.log2(max(1, distinct.count()) / CELL)))
+    count = rows.agg(F.approx_count_distinct("digest")).first()[0]
+    bits = 0 if exact else max(0, round(math.log2(max(1, count) / CELL)))
     probes = math.ceil(2 ** (bits / 2))
+    confidence = math.inf if exact else CONFIDENCE
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                cells = []
+                turned, cells, codes, factors = [], [], [], []
                 for unit in part.column("unit").to_pylist():
                     u = np.frombuffer(unit)
-                    cells.append(probe_cells((u @ rotation(len(u)))[None], min(bits, len(u)), probes)[0])
-                yield pa.record_batch({"id": part.column("id"), "copies": part.column("copies"),
-                                       "unit": part.column("unit"), "cells": pa.array(cells, pa.list_(pa.int64()))})
+                    row = (u @ rotation(len(u)))[None]
+                    code, factor = encode(row)
+                    turned.append(row.astype(np.float32).tobytes())
+                    cells.append(probe_cells(row, min(bits, len(u)), probes)[0])
+                    codes.append(code.tobytes())
+                    factors.append(factor[0])
+                yield pa.record_batch({
+                    **{name: part.column(name) for name in ("id", "digest", "smallest", "copies", "unit")},
+                    "turned": pa.array(turned, pa.binary()), "code": pa.array(codes, pa.binary()),
+                    "factor": pa.array(factors, pa.float64()), "cells": pa.array(cells, pa.list_(pa.int64()))})
 
-    cells = staged(distinct.select("id", "copies", "unit").mapInArrow(
-        placed, "id long, copies long, unit binary, cells array<long>")
+    distinct = staged(rows.where("digest is not null").groupBy("digest").agg(
+        F.min("key").alias("smallest"), F.count("*").alias("copies"), F.min("unit").alias("unit"))
+        .withColumn("id", F.monotonically_increasing_id())
+        .mapInArrow(coded, f"id long, digest binary, smallest {kind}, copies long, unit binary, turned binary, code binary, "
+                           "factor double, cells array<long>")
         .withColumn("size", F.octet_length("unit")), "vectors")
-    visits = cells.withColumn("cell", F.explode("cells")).withColumn("own", F.col("cell") == F.col("cells")[0])
-    parts = (visits.groupBy("size", "cell").agg(
-        F.ceil(F.count_if("own") / PART).cast("int").alias("own_parts"),
+
+    # Cells with many vectors are cut into parts on either side, and every two parts are compared.
+    block = ["size", "cell", "a", "b"]
+    visiting = distinct.select("id", "size", "code", "factor", F.col("cells")[0].alias("home"), F.explode("cells").alias("cell"))
+    parts = (visiting.groupBy("size", "cell").agg(
+        F.ceil(F.count_if(F.col("cell") == F.col("home")) / PART).cast("int").alias("own_parts"),
         F.ceil(F.count("*") / PART).cast("int").alias("parts")).where("own_parts > 0"))
-    dealt = visits.join(parts, ["size", "cell"])
     share = F.xxhash64("id")
-    residents = (dealt.where("own").withColumn("a", F.pmod(share, "own_parts"))
-                 .withColumn("b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("resident", F.lit(True)))
-    guests = (dealt.withColumn("b", F.pmod(share, "parts"))
-              .withColumn("a", F.explode(F.sequence(F.lit(0), F.col("own_parts") - 1))).withColumn("resident", F.lit(False)))
-    columns = ["size", "cell", F.col("a").cast("int").alias("a"), F.col("b").cast("int").alias("b"),
-               "resident", "id", "copies", "unit", "cells"]
+    residents = (distinct.select("id", "size", "turned", F.col("cells")[0].alias("cell")).join(parts, ["size", "cell"])
+                 .withColumn("a", F.pmod(share, "own_parts").cast("int"))
+                 .withColumn("b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    guests = (visiting.join(parts, ["size", "cell"])
+              .withColumn("b", F.pmod(share, "parts").cast("int"))
+              .withColumn("a", F.explode(F.sequence(F.lit(0), F.col("own_parts") - 1))))
+
+    def likely(group: pd.DataFrame) -> pd.DataFrame:
+        """Vectors of a block that may have a link in it."""
+        here = group["code"].isna().to_numpy()
+        a, b = group[here], group[~here]
+        if a.empty or b.empty:
+            return group.iloc[:0][[*block, "id"]].assign(resident=True)
+        own = np.frombuffer(b"".join(a["turned"]), np.float32).reshape(len(a), -1)
+        codes = np.frombuffer(b"".join(b["code"]), np.uint8).reshape(len(b), -1)
+        near = may_reach(own, codes, b["factor"].to_numpy(), threshold, confidence)
+        near &= a["id"].to_numpy()[:, None] != b["id"].to_numpy()
+        return pd.concat([a[near.any(axis=1)].assign(resident=True),
+                          b[near.any(axis=0)].assign(resident=False)])[[*block, "id", "resident"]]
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
+        """Links of a block: their number per vector, and pairs that connect what all of them connect."""
         here = group["resident"].to_numpy()
         a, b = group[here], group[~here]
         if a.empty or b.empty:
             return pd.DataFrame({"id": [], "near": [], "links": []})
-        units = [np.frombuffer(b"".join(side["unit"])).reshape(len(side), -1) for side in (a, b)]
-        left, right = compare(*units, threshold)
+        own, other = (np.frombuffer(b"".join(side["unit"])).reshape(len(side), -1) for side in (a, b))
         ids_a, ids_b = a["id"].to_numpy(), b["id"].to_numpy()
-        other = ids_a[left] != ids_b[right]
-        left, right = left[other], right[other]
-        # A guest sees this resident at home if the resident visits there; else the pair counts here for both.
+        copies_a, copies_b = a["copies"].to_numpy(float), b["copies"].to_numpy(float)
         visited, homes = np.stack(a["cells"]), np.stack(b["cells"])[:, 0]
-        unseen = np.concatenate([np.zeros(0, bool), *(
-            (visited[left[k:k + 65536]] != homes[right[k:k + 65536], None]).all(axis=1)
-            for k in range(0, len(left), 65536))])
-        counts_a = np.bincount(left, b["copies"].to_numpy()[right], len(a))
-        counts_b = np.bincount(right[unseen], a["copies"].to_numpy()[left[unseen]], len(b))
-        pairs = spanning_pairs(left, right, ids_a, ids_b)
+        links_a, links_b, pairs = np.zeros(len(a)), np.zeros(len(b)), []
+        for k in range(0, len(a), 512):
+            rows = slice(k, k + 512)
+            near = own[rows] @ other.T >= threshold
+            # Two vectors that visit each other meet twice; that counts where the smaller id is at home.
+            near &= (ids_a[rows, None] < ids_b) | ((ids_a[rows, None] != ids_b) & ~visits(visited[rows], homes))
+            links_a[rows] = near @ copies_b
+            links_b += copies_a[rows] @ near
+            pairs.append(spanning_pairs(*np.nonzero(near), ids_a[rows], ids_b))
+        pairs = np.concatenate(pairs)
+        ids, links = np.concatenate([ids_a, ids_b]), np.concatenate([links_a, links_b])
         return pd.DataFrame({
-            "id": np.concatenate([ids_a[counts_a > 0], ids_b[counts_b > 0], pairs[:, 0]]),
-            "near": pd.array([None] * int((counts_a > 0).sum() + (counts_b > 0).sum()) + pairs[:, 1].tolist(), "Int64"),
-            "links": np.concatenate([counts_a[counts_a > 0], counts_b[counts_b > 0], np.zeros(len(pairs))]).astype(int)})
+            "id": np.concatenate([ids[links > 0], pairs[:, 0]]),
+            "near": pd.array([None] * int((links > 0).sum()) + pairs[:, 1].tolist(), "Int64"),
+            "links": np.concatenate([links[links > 0], np.zeros(len(pairs))]).astype(int)})
 
-    found = staged(residents.select(*columns).union(guests.select(*columns)).groupBy("size", "cell", "a", "b")
-                   .applyInPandas(link, "id long, near long, links long"), "vector-links")
+    chosen = staged(residents.select(*block, "id", "turned")
+                    .unionByName(guests.select(*block, "id", "code", "factor"), allowMissingColumns=True)
+                    .groupBy(*block).applyInPandas(likely, "size int, cell long, a int, b int, id long, resident boolean"),
+                    "likely-vectors")
+    found = staged(chosen.join(distinct.select("id", "copies", "unit", "cells"), "id")
+                   .groupBy(*block).applyInPandas(link, "id long, near long, links long"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("near is not null").select("id", "near"))
     named = (distinct.select("id", "digest", "smallest", "copies")
