@@ -25,6 +25,7 @@ from travelfeat.operators import users as U
 from travelfeat.operators.feed_summaries import feed_shift, update_summaries
 from travelfeat.operators.recommendations import destination_recommendations as destinations_to_suggest
 from travelfeat.plans import features as FV
+from travelfeat.plans.next_lob import next_lob_scores
 from travelfeat.plans.service import FeatureService, ServedView, features_at
 from travelfeat.session import ensure_utc, table_root
 from travelfeat.sources.online import read_published
@@ -515,6 +516,12 @@ def propensity_model(spark, root):
                            scores_path=f"{base}/scores")
 
 
+def next_lob_model(spark, root):
+    """How likely each cohort user is to search each lob in the week from the run date on."""
+    return next_lob_scores(_users(spark, root), _t(spark, root, "search_contexts"), _t(spark, root, "bookings"), RUN,
+                           f"{table_root(spark)}/next_lob/{_stream_tag(spark, root)}")
+
+
 # further jobs ----------------------------------------------------------------
 
 def user_search_features(spark, root):
