@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.test_streams import searches
 from travelfeat.operators.feed_summaries import feed_shift, sudden_shifts, update_summaries
 from travelfeat.operators.trends import extend_trends, sector_trend_build
-from travelfeat.sources.tables import read_dated, stored_days
+from travelfeat.plans import jobs
+from travelfeat.sources.tables import read_dated, read_table, stored_days
 
 
 def day(n):
@@ -67,3 +68,9 @@ def test_days_stored_as_text_are_read_and_pruned(spark, tmp_path):
     found = stored_days(spark, path, day(1), day(2), "day", "yyyyMMdd")
     assert sorted(map(tuple, found.collect())) == [(1, day(1)), (2, day(2))]
     assert "PartitionFilters: [isnotnull(day" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_sketches_merge_into_distinct_users_of_all_days(spark, sf001):
+    merged = jobs.distinct_searchers_sketches(spark, sf001).agg(F.hll_sketch_estimate(F.hll_union_agg("uuid_sketch"))).first()[0]
+    true = read_table(spark, sf001, "search_contexts").agg(F.count_distinct("uuid")).first()[0]
+    assert abs(merged - true) <= 0.03 * true

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from travelfeat.sources.tables import SCHEMAS
+from travelfeat.operators.bookings import STATE_COLUMNS
 from travelfeat.operators.sessions import search_sessions
 from travelfeat.streaming import jobs, sessions
 
@@ -71,3 +72,44 @@ def test_sessions_close_once_and_late_visits_correct_them(spark, tmp_path):
         closed.append({r.uuid: r.closed for r in got.collect()})
     assert closed[0] == {"long": False, "short": False} and closed[1] == {"long": True, "short": True, "other": False}
     assert closed[2] == closed[1]
+
+
+def bookings(spark, rows):
+    """Bookings that are made up for the tests: id, user, lob, time of booking."""
+    given = spark.createDataFrame(rows, "booking_id long, uuid string, lob_name string, booked_at timestamp")
+    given = given.withColumns({"status": F.lit("CONFIRMED"), "amount": F.lit(10.0)})
+    return given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in SCHEMAS["bookings"]])
+
+
+BOOKED = [(1, "u", "df", TIME), (1, "u", "df", TIME), (2, "u", "dh", TIME + dt.timedelta(days=1)), (3, "v", "df", None)]
+MORE = [(1, "u", "df", TIME), (3, "v", "df", None), (4, "v", "bus", TIME)]
+
+
+def test_bookings_are_kept_once_after_a_first_write_without_files(spark, tmp_path):
+    path, out = f"{tmp_path}/bookings", tmp_path / "out"
+    (out / "_temporary" / "0").mkdir(parents=True)
+    for rows in (BOOKED, MORE):
+        bookings(spark, rows).write.mode("append").parquet(path)
+        found = jobs.booking_stream_dedupe(spark, path, str(out), checkpoint=f"{tmp_path}/checkpoint")
+    assert sorted(r.booking_id for r in found.collect()) == [1, 2, 3, 4]
+
+
+def test_a_stop_after_the_booking_state_is_written_counts_no_booking_twice(spark, tmp_path, monkeypatch):
+    path, write = f"{tmp_path}/bookings", jobs.write_partitions
+
+    def state(out):
+        return sorted(map(str, jobs.user_booking_state_upsert(spark, path, f"{tmp_path}/{out}", f"{tmp_path}/{out}-checkpoint",
+                                                              buckets=4).select(*STATE_COLUMNS).collect()))
+
+    def stopped(*args):
+        write(*args)
+        raise RuntimeError("stopped")
+
+    for rows in (BOOKED, MORE):
+        bookings(spark, rows).write.mode("append").parquet(path)
+        monkeypatch.setattr(jobs, "write_partitions", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            state("stopped")
+        monkeypatch.setattr(jobs, "write_partitions", write)
+        assert state("stopped") == state("whole")

@@ -193,7 +193,7 @@ def merge_booking_states(old: DataFrame, new: DataFrame) -> DataFrame:
     both = o.join(n, "uuid", "full")
 
     def latest(prefix):
-        return F.when(F.col(f"{prefix}_last_booked_at").isNotNull(), F.struct(
+        return F.when(F.col(f"{prefix}_last_booking_id").isNotNull(), F.struct(
             F.col(f"{prefix}_last_booked_at").alias("t"), F.col(f"{prefix}_last_booking_id").alias("id"),
             F.col(f"{prefix}_last_lob").alias("lob")))
     best = F.greatest(latest("o"), latest("n"))

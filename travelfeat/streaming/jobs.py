@@ -67,10 +67,11 @@ def store_new_rows(spark: SparkSession, batch: DataFrame, store: str, part: str,
     rows = row_digest(batch).dropDuplicates(["row_digest"]).withColumn(part, value)
     parts = [r[0] for r in rows.select(part).distinct().collect()]
     if path_exists(spark, store):
-        stored = spark.read.parquet(store).where(_among(part, parts)).select("row_digest")
+        # With a schema, a folder that a stopped first write left without files reads as empty.
+        stored = spark.read.schema(rows.schema).parquet(store).where(_among(part, parts)).select("row_digest")
         rows = rows.join(stored, "row_digest", "left_anti")
     rows.write.mode("append").partitionBy(part).parquet(store)
-    return spark.read.parquet(store).where(_among(part, parts))
+    return spark.read.schema(rows.schema).parquet(store).where(_among(part, parts))
 
 
 def _daily_rollup(rows: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def booking_stream_dedupe(spark: SparkSession, path: str, out: str, checkpoint:
                 .withColumn("booking_day", utc_date(F.col("booked_at"))))
         if path_exists(spark, out):
             days = [r[0] for r in rows.select("booking_day").distinct().collect()]
-            stored = spark.read.parquet(out).where(F.col("booking_day").isin(days)).select("booking_id")
+            stored = spark.read.schema(rows.schema).parquet(out).where(_among("booking_day", days)).select("booking_id")
             rows = rows.join(stored, "booking_id", "left_anti")
         rows.write.mode("append").partitionBy("booking_day").parquet(out)
 
@@ -162,7 +163,7 @@ def user_booking_state_upsert(spark: SparkSession, path: str, out: str, checkpoi
         fresh = B.unique_bookings(batch).withColumn("uuid_bucket", bucket)
         if path_exists(spark, seen):
             buckets_now = [r[0] for r in fresh.select("uuid_bucket").distinct().collect()]
-            known = spark.read.parquet(seen).where(_among("uuid_bucket", buckets_now)).select("booking_id")
+            known = spark.read.schema(fresh.select("booking_id", "uuid_bucket").schema).parquet(seen).where(_among("uuid_bucket", buckets_now)).select("booking_id")
             fresh = fresh.join(known, "booking_id", "left_anti")
         fresh = fresh.checkpoint()
         touched = [r[0] for r in fresh.select("uuid_bucket").distinct().collect()]
