@@ -39,8 +39,9 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, taken from ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the warehouse directory is
-    used, which is shared storage on a cluster.
+    When a local session names none, a folder under the warehouse directory
+    is used. On a cluster that folder may lie on one machine's disk, so a
+    missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -49,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rsplit("/", 1)[0]
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(root)
     return root
