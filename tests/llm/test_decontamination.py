@@ -47,3 +47,11 @@ def test_empty_tables(spark):
     items = one.withColumnRenamed("doc_id", "item_id")
     assert find_passages(none, items).count() == 0
     assert [(r.n_words, r.n_hit, r.n_items) for r in find_passages(one, items.limit(0)).collect()] == [(2, 0, 0)]
+
+
+def test_text_that_repeats_a_passage_all_along(spark):
+    passage = "ten words that one long text says again and again"
+    docs = spark.createDataFrame([(1, f"{passage} " * 5_000), (2, "nothing of it")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in find_passages(docs, items).collect()}
+    assert got == {1: (50_000, 50_000, ["7"]), 2: (3, 0, [])}

@@ -26,6 +26,8 @@ SHINGLE = 3
 # Size of the bit map of wanted shingles that every task receives: 8 MB whatever the benchmark's size.
 # A fuller map only lets more shingles through to the join, which then drops them.
 MAP_BITS = 1 << 26
+# Places of one output batch: a text that repeats a passage all along is never held with the words around each place.
+PLACES = 10_000
 
 
 def _words(column: pa.Array):
@@ -145,24 +147,30 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, doc: str
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             buffer, words = _words(batch.column("text"))
-            found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+            row, doc, none = batch.column("row"), batch.column("doc"), pa.nulls(batch.num_rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [row, doc, pa.array(words.counts, pa.int64()), none, none.cast(pa.int32()), none.cast(pa.int32()),
+                 pa.nulls(batch.num_rows, pa.binary())], names=columns)
             for size in sizes:
                 runs = sequence_hash(words.hashes, size)
-                at = _wanted(chosen.value, runs)
-                owner = np.searchsorted(words.first, at, side="right") - 1
-                for q, i in zip(at.tolist(), owner.tolist()):
-                    first, last = int(words.first[i]), int(words.first[i + 1])
-                    if q + size <= last:
-                        before, near = _near(buffer, words, first, last, q, size, window)
-                        found[i].append({"shingle": int(runs[q:q + 1].view(np.int64)[0]), "place": q - first,
-                                         "before": before, "near": near})
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(words.counts, pa.int64()), pa.array(found, _FOUND)],
-                names=["doc", "n_words", "found"])
-
-    read = staged(rows.mapInArrow(
-        candidates, f"doc {doc_type}, n_words long, found array<struct<shingle:long,place:int,before:int,near:binary>>")
-        .withColumn("row", F.monotonically_increasing_id()), "candidates")
+                found = _wanted(chosen.value, runs)
+                owner = np.searchsorted(words.first, found, side="right") - 1
+                inside = found + size <= words.first[owner + 1]
+                found, owner = found[inside], owner[inside]
+                for k in range(0, len(found), PLACES):
+                    at, text_no = found[k:k + PLACES], owner[k:k + PLACES]
+                    first = words.first[text_no]
+                    before, near = zip(*(_near(buffer, words, low, high, q, size, window) for low, high, q in
+                                         zip(first.tolist(), words.first[text_no + 1].tolist(), at.tolist())))
+                    yield pa.RecordBatch.from_arrays(
+                        [row.take(pa.array(text_no)), pa.nulls(len(at), doc.type), pa.nulls(len(at), pa.int64()),
+                         pa.array(runs[at].view(np.int64)), pa.array((at - first).astype(np.int32)),
+                         pa.array(before, pa.int32()), pa.array(near, pa.binary())], names=columns)
+
+    # One row for each document, with its key and n_words, and one for each place where a window may lie.
+    columns = ["row", "doc", "n_words", "shingle", "place", "before", "near"]
+    read = staged(rows.select(F.monotonically_increasing_id().alias("row"), "doc", "text").mapInArrow(
+        candidates, f"row long, doc {doc_type}, n_words long, shingle long, place int, before int, near binary"), "candidates")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -183,7 +191,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, doc: str
 
     item_type = shingles.schema["item"].dataType.simpleString()
     hits = staged(
-        read.select("row", F.explode("found").alias("f")).select("row", "f.*")
+        read.where("shingle is not null").select("row", "shingle", "place", "before", "near")
         .join(prefixes.drop("times", "position"), "shingle")
         .mapInPandas(verify, f"row long, item {item_type}, start long, stop long"), "passages")
     so_far = Window.partitionBy("row").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
@@ -192,12 +200,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, doc: str
                .groupBy("row").agg(F.sum(F.greatest(F.lit(0), F.col("stop") - F.greatest("start", "done"))).alias("n_hit")))
     named = (hits.select("row", F.col("item").cast("string").alias("item")).distinct()
              .groupBy("row").agg(F.array_sort(F.collect_list("item")).alias("item_ids")))
-    return (read.select("row", F.col("doc").alias(doc), "n_words")
+    return (read.where("n_words is not null").select("row", F.col("doc").alias(doc), "n_words")
             .join(covered.join(named, "row"), "row", "left")
             .select(doc, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
             .withColumn("n_items", F.size("item_ids").cast("long")))
-
-
-_FOUND = pa.list_(pa.struct([("shingle", pa.int64()), ("place", pa.int32()), ("before", pa.int32()),
-                             ("near", pa.binary())]))
