@@ -93,22 +93,36 @@ def booking_history_features(bookings: DataFrame, run_date=RUN_DATE, months: int
         F.sum("amt").alias("total_amount"))
 
 
-def booking_value_3m(cohort_users: DataFrame, bookings: DataFrame, run_date=RUN_DATE,
+def confirmed_by_day(bookings: DataFrame) -> DataFrame:
+    """Confirmed bookings per uuid, UTC day and pass-1 lob: ``n``, and the number and sum of their INR amounts.
+
+    Booking features of any run date follow from these rows, so a range of
+    days needs the bookings themselves only once.
+    """
+    inr = F.when(F.col("currency") == "INR", F.col("amount"))
+    return (confirmed_bookings(bookings)
+            .groupBy("uuid", utc_date(F.col("booked_at")).alias("day"), lob_pass1(F.col("lob_name")).alias("lob"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count(inr).alias("inr_n"), F.sum(inr).alias("inr_amount")))
+
+
+def booking_value_3m(cohort_users: DataFrame, booked_days: DataFrame, run_date=RUN_DATE,
                      months: int = 3) -> DataFrame:
     """Per cohort user: recent confirmed bookings, mean INR ticket value, recently
-    booked lobs and days since the last booking before the run date."""
+    booked lobs and days since the last booking before the run date.
+
+    ``booked_days`` comes from ``confirmed_by_day``.
+    """
     run = date_lit(as_date(run_date))
-    day = utc_date(F.col("booked_at"))
-    recent = (day >= F.add_months(run, -months)) & (day < run)
-    b = confirmed_bookings(bookings).select("uuid", day.alias("day"), "amount", "currency",
-                                            lob_pass1(F.col("lob_name")).alias("lob"),
-                                            recent.alias("recent"))
-    per_user = b.groupBy("uuid").agg(
-        F.count(F.when(F.col("recent"), F.lit(1))).alias("count_bookings_last_3_months"),
-        F.avg(F.when(F.col("recent") & (F.col("currency") == "INR"), F.col("amount")))
-        .alias("avg_atv_last_3_months"),
-        F.array_sort(F.collect_set(F.when(F.col("recent"), F.col("lob")))).alias("last_booked_lobs"),
-        F.max(F.when(F.col("day") < run, F.col("day"))).alias("__last"))
+    recent = (F.col("day") >= F.add_months(run, -months)) & (F.col("day") < run)
+
+    def total(column: str):
+        return F.sum(F.when(recent, F.col(column)))
+
+    per_user = booked_days.where(F.col("day") < run).groupBy("uuid").agg(
+        total("n").alias("count_bookings_last_3_months"),
+        (total("inr_amount") / F.nullif(total("inr_n"), F.lit(0))).alias("avg_atv_last_3_months"),
+        F.array_sort(F.collect_set(F.when(recent, F.col("lob")))).alias("last_booked_lobs"),
+        F.max("day").alias("__last"))
     users = cohort_users.select(*USER).distinct()
     joined = users.join(per_user, "uuid", "left")
     return joined.select(
@@ -120,12 +134,11 @@ def booking_value_3m(cohort_users: DataFrame, bookings: DataFrame, run_date=RUN_
         F.datediff(run, F.col("__last")).alias("user_last_booked_recency"))
 
 
-def days_since_booking_of_lob(bookings: DataFrame, lob: str, run_date=RUN_DATE) -> DataFrame:
+def days_since_booking_of_lob(booked_days: DataFrame, lob: str, run_date=RUN_DATE) -> DataFrame:
     """Per uuid: days from the latest confirmed booking of ``lob`` before the run date to that date."""
     run = date_lit(as_date(run_date))
-    day = utc_date(F.col("booked_at"))
-    return (confirmed_bookings(bookings).where((lob_pass1(F.col("lob_name")) == lob) & (day < run))
-            .groupBy("uuid").agg(F.datediff(run, F.max(day)).alias("user_last_lob_booked_recency")))
+    return (booked_days.where((F.col("lob") == lob) & (F.col("day") < run))
+            .groupBy("uuid").agg(F.datediff(run, F.max("day")).alias("user_last_lob_booked_recency")))
 
 
 def last_booking_as_of(profiles: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ date_part in which each run replaces only its own day.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +67,19 @@ EXTRA_COLUMNS = [
 
 @dataclass
 class FeatureInputs:
-    """Input tables of the view (already read, not yet filtered)."""
+    """Input tables of the view (already read, not yet filtered); ``booked_days`` comes from ``confirmed_by_day``."""
     search: DataFrame
     profiles: DataFrame
     city_countries: DataFrame
     city_tiers: DataFrame
     sector_trends: DataFrame
-    bookings: DataFrame
+    booked_days: DataFrame
     attributes: DataFrame
 
+    def for_many_days(self) -> FeatureInputs:
+        """The same inputs, with the bookings of all days counted once instead of anew for each run date."""
+        return replace(self, booked_days=materialize(self.booked_days, "booked-days"))
+
 
 def one_country_per_city(mapper: DataFrame) -> DataFrame:
     """Resolve cities mapped to several countries to one (smallest non-null code),
@@ -144,8 +148,8 @@ def user_features_0_1(inputs: FeatureInputs, run_date=S.RUN_DATE, start_date=Non
         (F.col("date_part") >= date_lit(first)) & (F.col("date_part") < date_lit(last))))
     enriched = TR.cross_lob_probs(enriched, transition)
     feats = search_features(inputs.search, inputs.city_tiers, run, start_date, lob)
-    value = B.booking_value_3m(users, inputs.bookings, run)
-    of_lob = B.days_since_booking_of_lob(inputs.bookings, lob, run)
+    value = B.booking_value_3m(users, inputs.booked_days, run)
+    of_lob = B.days_since_booking_of_lob(inputs.booked_days, lob, run)
     joined = (enriched.join(feats, ENTITY_KEYS, "left").join(value, ENTITY_KEYS, "left").join(of_lob, "uuid", "left")
               .join(last_known_attributes(inputs.attributes, run), ENTITY_KEYS, "left"))
     from_date = F.col("from_date_active_search")
@@ -170,24 +174,35 @@ def booking_features_0_1(profiles: DataFrame, bookings: DataFrame, run_date=S.RU
     """
     run = as_date(run_date)
     users = U.users_scope_rows(profiles, run, lob)
-    value = B.booking_value_3m(users, bookings, run)
+    booked_days = B.confirmed_by_day(bookings)
+    value = B.booking_value_3m(users, booked_days, run)
     history = B.booking_history_features(bookings, run).select("uuid", "lob_counts")
-    of_lob = B.days_since_booking_of_lob(bookings, lob, run)
+    of_lob = B.days_since_booking_of_lob(booked_days, lob, run)
     return (value.join(history, "uuid", "left").join(of_lob, "uuid", "left")
             .select(*ENTITY_KEYS, F.lit(lob).alias("lob"), date_lit(run).alias("date_part"),
                     "count_bookings_last_3_months", "avg_atv_last_3_months", "last_booked_lobs",
                     "user_last_booked_recency", "user_last_lob_booked_recency", "lob_counts"))
 
 
+def days_between(start, end) -> list[_dt.date]:
+    """Every day of [start, end]."""
+    first = as_date(start)
+    return [first + _dt.timedelta(days=k) for k in range((as_date(end) - first).days + 1)]
+
+
 @dataclass
 class FeatureView:
-    """A named daily feature function and the table it is stored in."""
+    """A named daily feature function and the table it is stored in.
+
+    ``prepare`` gets the inputs before several days are computed, to do once what all of them need.
+    """
     name: str
     compute: Callable[..., DataFrame]
     entity: list[str] = field(default_factory=lambda: ["uuid", "profile_type", "lob"])
     timestamp_col: str = "date_part"
     online: bool = False
     description: str = ""
+    prepare: Callable = lambda inputs: inputs
 
     def run(self, inputs, run_date) -> DataFrame:
         """Compute one day without storing it."""
@@ -195,11 +210,15 @@ class FeatureView:
 
     def backfill(self, inputs, start, end, path: str) -> list[_dt.date]:
         """Compute every day of [start, end] and store each as its own partition."""
-        first = as_date(start)
-        days = [first + _dt.timedelta(days=k) for k in range((as_date(end) - first).days + 1)]
+        days = days_between(start, end)
+        self._store(inputs, days, path)
+        return days
+
+    def _store(self, inputs, days: list[_dt.date], path: str) -> None:
+        if len(days) > 1:
+            inputs = self.prepare(inputs)
         for day in days:
             write_partitions(self.run(inputs, day), path, self.timestamp_col, [day])
-        return days
 
     def publish(self, inputs, run_date, path: str) -> dict[str, int]:
         """Bring the view's online lookup table to the rows of ``run_date``; how many keys were added, changed and removed."""
@@ -210,10 +229,7 @@ class FeatureView:
     def complete(self, spark: SparkSession, inputs, start, end, path: str) -> None:
         """Compute and store the days of [start, end] that the table at ``path`` lacks."""
         stored = current_partitions(spark, path)
-        first = as_date(start)
-        for day in (first + _dt.timedelta(days=k) for k in range((as_date(end) - first).days + 1)):
-            if str(day) not in stored:
-                self.backfill(inputs, day, day, path)
+        self._store(inputs, [day for day in days_between(start, end) if str(day) not in stored], path)
 
 
 def historical_features(spark: SparkSession, path: str, start_date, end_date=None) -> DataFrame:

@@ -303,7 +303,7 @@ def booking_history_features(spark, root):
 
 
 def booking_value_3m(spark, root):
-    return B.booking_value_3m(_users(spark, root), _t(spark, root, "bookings"), RUN)
+    return B.booking_value_3m(_users(spark, root), B.confirmed_by_day(_t(spark, root, "bookings")), RUN)
 
 
 def last_booking_as_of(spark, root):
@@ -336,12 +336,13 @@ def feature_inputs(spark, root) -> FV.FeatureInputs:
     return FV.FeatureInputs(
         search=_t(spark, root, "search_contexts"), profiles=_t(spark, root, "user_profiles"),
         city_countries=_t(spark, root, "city_countries"), city_tiers=_t(spark, root, "city_tiers"),
-        sector_trends=_t(spark, root, "sector_trends"), bookings=_t(spark, root, "bookings"),
+        sector_trends=_t(spark, root, "sector_trends"),
+        booked_days=B.confirmed_by_day(_t(spark, root, "bookings")),
         attributes=_t(spark, root, "user_attributes"))
 
 
 USER_0_1 = FV.FeatureView(
-    name="user_0_1", compute=FV.user_features_0_1, online=True,
+    name="user_0_1", compute=FV.user_features_0_1, online=True, prepare=FV.FeatureInputs.for_many_days,
     description="Users with booking history and active intent: profile and 14-day search features.")
 
 
