@@ -55,3 +55,9 @@ def diff(a, b, limit=5):
     sa, sb = set(a), set(b)
     return {"spark_only": list(sa - sb)[:limit], "sql_only": list(sb - sa)[:limit],
             "n_spark": len(a), "n_sql": len(b)}
+
+
+def times_moved(df) -> int:
+    """How many exchanges between tasks the plan of ``df`` has."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning")

@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.test_streams import searches
+from tests.compare import times_moved
+from tests.test_streams import FIRST, searches
 from travelfeat.operators.feed_summaries import feed_shift, sudden_shifts, update_summaries
 from travelfeat.operators.trends import extend_trends, sector_trend_build
 from travelfeat.plans import jobs
@@ -74,3 +75,8 @@ def test_daily_sketches_merge_into_distinct_users_of_all_days(spark, sf001):
     merged = jobs.distinct_searchers_sketches(spark, sf001).agg(F.hll_sketch_estimate(F.hll_union_agg("uuid_sketch"))).first()[0]
     true = read_table(spark, sf001, "search_contexts").agg(F.count_distinct("uuid")).first()[0]
     assert abs(merged - true) <= 0.03 * true
+
+
+def test_trends_move_searches_three_times(spark):
+    """By user and day, by user, and by location, lob and day; no search is copied to other days."""
+    assert times_moved(sector_trend_build(searches(spark, FIRST))) == 3

@@ -70,25 +70,25 @@ def sector_trend_build(search: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     """Location x lob x day: share of the day's searchers moving to each lob within a week.
 
     For a user active at (location L, lob a, day d) the targets are the
-    distinct lobs the user searched on days d .. d+days-1. The band join is
-    an equi-join: each (user, day, lob) is copied to the ``days`` anchor days
-    it counts for, then joined on (user, anchor day). Every join key is one
-    user-day, so a heavy user is spread across days.
+    distinct lobs the user searched on days d .. d+days-1. Searches are first
+    reduced to one row per user and day, so a window over a user has a row for
+    each day at most. They are then gathered by location, lob and day, and
+    counted there without being moved again.
     """
     base = search.select(
         *USER, "date_part", F.lower("lob_name").alias("lob"),
         F.split(F.col("minimal_sc"), "::").getItem(0).alias("last_location"))
     base = base.where(F.col("lob").isNotNull() & (F.col("lob") != "")
                       & F.col("last_location").isNotNull() & (F.col("last_location") != ""))
-    active = base.select(*USER, "last_location", "lob", "date_part").distinct()
-    user_day_lobs = base.select(*USER, "date_part", F.col("lob").alias("target")).distinct()
-    targets = (user_day_lobs
-               .withColumn("__back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-               .select(*USER, F.date_sub("date_part", F.col("__back")).alias("date_part"), "target")
-               .distinct())
-    counts = (active.join(targets, [*USER, "date_part"])
-              .groupBy("last_location", "lob", "date_part", "target")
-              .agg(F.count(F.lit(1)).alias("__n")))
+    base = base.where(" AND ".join(f"{c} IS NOT NULL" for c in [*USER, "date_part"]))
+    user_days = base.groupBy(*USER, "date_part").agg(F.collect_set(F.struct("last_location", "lob")).alias("__active"))
+    week = Window.partitionBy(*USER).orderBy(F.unix_date("date_part")).rangeBetween(0, days - 1)
+    lobs = F.flatten(F.collect_list(F.array_distinct("__active.lob")).over(week))
+    active = (user_days.withColumn("__targets", F.array_distinct(lobs))
+              .select("date_part", "__targets", F.explode("__active").alias("__a"))
+              .select("__a.last_location", "__a.lob", "date_part", "__targets"))
+    counts = (active.repartition(*TREND_KEY).select(*TREND_KEY, F.explode("__targets").alias("target"))
+              .groupBy(*TREND_KEY, "target").agg(F.count(F.lit(1)).alias("__n")))
     return (counts.groupBy(*TREND_KEY)
             .agg(F.collect_list(F.struct("target", "__n")).alias("__t"), F.sum("__n").alias("__tot"))
             .select(*TREND_KEY, F.map_from_entries(F.transform(
