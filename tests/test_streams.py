@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import times_moved
 from travelfeat.sources.tables import SCHEMAS
 from travelfeat.operators.bookings import STATE_COLUMNS
 from travelfeat.operators.sessions import search_sessions
@@ -113,3 +114,10 @@ def test_a_stop_after_the_booking_state_is_written_counts_no_booking_twice(spark
             state("stopped")
         monkeypatch.setattr(jobs, "write_partitions", write)
         assert state("stopped") == state("whole")
+
+
+def test_sessions_of_a_day_move_its_rows_once(spark):
+    rows = searches(spark, FIRST).withColumn("visit_day", F.to_date("min_visit_start_time"))
+    found = sessions.sessions_within_days(rows)
+    assert times_moved(found) == 1
+    assert sorted((r.uuid, r.n_rows, r.hits) for r in found.collect()) == [("u", 3, 3), ("v", 1, 2)]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelfeat.functions.dates import utc_date
-from travelfeat.functions.rows import row_key_columns
+from travelfeat.functions.rows import gather_days, row_digest
 from travelfeat.operators import bookings as B
 from travelfeat.session import checkpoint_root, ensure_utc
 from travelfeat.sources.sinks import current_partitions, path_exists, read_partitions, write_partitions
@@ -17,6 +17,8 @@ from travelfeat.sources.tables import SCHEMAS
 # Files that one micro-batch reads; the rest follow in the next ones.
 FILES_PER_BATCH = 1_000
 STATE_BUCKETS = 256
+# Rows of one day that a task compares and writes to a file.
+ROWS_PER_FILE = 200_000
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
@@ -43,34 +45,30 @@ def run_merge_stream(stream: DataFrame, name: str, merge: Callable[[DataFrame, i
     return query
 
 
-def row_digest(df: DataFrame) -> DataFrame:
-    """Add ``row_digest``: SHA-256 of the whole row, maps compared by sorted entries."""
-    keyed, keys = row_key_columns(df)
-    digest = F.sha2(F.to_json(F.struct(*[F.col(k) for k in keys]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
-    return keyed.select(*df.columns, digest.alias("row_digest"))
-
-
 def _among(column: str, values: list) -> Column:
     """Whether a column has one of the values, null included."""
     known = F.col(column).isin([v for v in values if v is not None])
     return known | F.col(column).isNull() if None in values else known
 
 
-def store_new_rows(spark: SparkSession, batch: DataFrame, store: str, part: str, value: Column) -> DataFrame:
+def store_new_rows(spark: SparkSession, batch: DataFrame, store: str, part: str, value: Column,
+                   columns: list[str]) -> DataFrame:
     """Add the batch's rows that the row store lacks, and return all stored rows of the parts it touches.
 
-    The store is partitioned by column ``part``, which holds ``value``; only the
+    Whole rows are compared, by a digest; beside it, only ``columns`` are kept. The store is partitioned by column ``part``, which holds ``value``; only the
     batch's parts are read. They are those of all its rows, new or not: a
     batch that runs again after a stop may have stored its rows without
     writing its result.
     """
-    rows = row_digest(batch).dropDuplicates(["row_digest"]).withColumn(part, value)
-    parts = [r[0] for r in rows.select(part).distinct().collect()]
+    rows = row_digest(batch).withColumn(part, value).select(*dict.fromkeys([*columns, "row_digest", part]))
+    sizes = {r[0]: r[1] for r in rows.groupBy(part).count().collect()}
+    parts = list(sizes)
     if path_exists(spark, store):
         # With a schema, a folder that a stopped first write left without files reads as empty.
         stored = spark.read.schema(rows.schema).parquet(store).where(_among(part, parts)).select("row_digest")
         rows = rows.join(stored, "row_digest", "left_anti")
-    rows.write.mode("append").partitionBy(part).parquet(store)
+    dealt = gather_days(rows, part, max(sizes.values(), default=0) // ROWS_PER_FILE + 1, ["row_digest"])
+    dealt.distinct().drop("__part").write.mode("append").partitionBy(part).parquet(store)
     return spark.read.schema(rows.schema).parquet(store).where(_among(part, parts))
 
 
@@ -90,7 +88,8 @@ def search_stream_rollup(spark: SparkSession, path: str, out: str, checkpoint: s
     store, result = f"{out}/rows", f"{out}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = store_new_rows(spark, batch, store, "date_part", F.col("date_part"))
+        rows = store_new_rows(spark, batch, store, "date_part", F.col("date_part"),
+                              ["lob_name", "uuid", "hit_counts", "total_bookings"])
         write_partitions(_daily_rollup(rows), result, "date_part")
 
     run_merge_stream(read_stream(spark, path, "search_contexts"), "search_stream_rollup", merge, checkpoint)
@@ -119,7 +118,8 @@ def hourly_search_windows(spark: SparkSession, path: str, out: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("min_visit_start_time").isNotNull())
-        rows = store_new_rows(spark, batch, store, "visit_day", F.to_date("min_visit_start_time"))
+        rows = store_new_rows(spark, batch, store, "visit_day", F.to_date("min_visit_start_time"),
+                              ["min_visit_start_time", "lob_name", "uuid", "hit_counts"])
         write_partitions(_hourly(rows), result, "window_day")
 
     run_merge_stream(read_stream(spark, path, "search_contexts"), "hourly_search_windows", merge, checkpoint)
