@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from travelfeat.session import materialize
 USER = ["uuid", "profile_type"]
 # Destinations of one user that a task pairs with all others of that user.
 PART = 256
+# Pairs of destinations that are sent to all tasks at a time, and members of sets that a task scores with them.
+PAIRS, MEMBERS = 1_000_000, 5_000
 
 
 def shared_destinations(members: DataFrame) -> DataFrame:
@@ -47,11 +51,25 @@ def destination_recommendations(flights: DataFrame, top: int = 10) -> DataFrame:
         sets.groupBy("set").agg(F.first("destinations").alias("destinations"), F.count("*").alias("users"))
         .select("set", "users", F.size("destinations").alias("size"), F.explode("destinations").alias("destination")),
         "destination-members")
-    known = members.select("set", F.col("destination").alias("other"))
-    scores = (members.select("set", "destination").join(shared_destinations(members), "destination")
-              .groupBy("set", "other").agg(F.sum("users").alias("score"))
-              .join(known, ["set", "other"], "left_anti"))
+    # A destination paired with itself marks what a set holds already.
+    own = members.select("destination", F.col("destination").alias("other"), F.lit(None).cast("long").alias("users")).distinct()
+    shared = materialize(shared_destinations(members).union(own), "shared-destinations")
+    rounds = shared.count() // PAIRS + 1
+    # All scores of a set arise in one task, so only the best ones leave it.
+    dealt = members.select("set", "destination").repartition(members.count() // MEMBERS + 1, "set")
     best = Window.partitionBy("set").orderBy(F.desc("score"), "other")
-    ranked = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+
+    def leading(scores: DataFrame) -> DataFrame:
+        return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+
+    def scores(number: int) -> DataFrame:
+        pairs = shared.where(F.pmod(F.xxhash64("other"), F.lit(rounds)) == number)
+        return (dealt.join(F.broadcast(pairs), "destination").groupBy("set", "other")
+                .agg(F.sum("users").alias("score"), F.max(F.col("users").isNull()).alias("known"))
+                .where("NOT known").select("set", "other", "score"))
+
+    ranked = leading(scores(0))
+    if rounds > 1:
+        ranked = leading(reduce(DataFrame.union, [leading(scores(k)).drop("rank") for k in range(rounds)]))
     return (sets.select(*USER, "set").join(ranked, "set")
             .select(*USER, "rank", F.col("other").alias("destination"), "score"))
