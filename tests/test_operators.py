@@ -13,6 +13,7 @@ from travelfeat.functions.text import int_from_text, round_half_up
 from travelfeat.operators import bookings as B
 from travelfeat.operators import search as S
 from travelfeat.operators import users as U
+from travelfeat.operators.analytics import search_to_booking_match
 from travelfeat.operators.sessions import search_sessions
 from travelfeat.sources.tables import BOOKINGS, SEARCH_CONTEXTS, USER_PROFILES
 
@@ -245,3 +246,14 @@ def test_parse_date_text_rules(spark):
         "2022-08-01", "2022-08-01", "2022-08-01", "1970-01-01", None, None]
     nums = spark.createDataFrame([(0,), (None,), (1659312000000,)], "n long")
     assert [r[0] for r in nums.select(parse_number_date(F.col("n"))).collect()] == [None, None, "2022-08-01"]
+
+
+def test_booking_match_counts_distinct_searches_of_two_weeks(spark):
+    """Whole rows tell repeats from other searches, but only a digest of them is carried along."""
+    ends = (T0 - dt.timedelta(days=14), T0)
+    near = [search_row(t=t, day=t.date()) for t in (*ends, ends[0] - dt.timedelta(seconds=1), T0 + dt.timedelta(seconds=1))]
+    rows = [*near, near[1], search_row(hits=2), search_row(sc="A::C"), search_row(uuid="u2")]
+    booked = [(n, "u1", "Personal", "DF", T0, T0.date(), "A", to, 1.0, "INR", " confirmed", 1) for n, to in ((1, "B"), (1, "B"), (2, "D"))]
+    found = search_to_booking_match(spark.createDataFrame(booked, BOOKINGS), search_df(spark, rows))
+    assert sorted((r.booking_id, r.searched, r.n_searches, r.first_search) for r in found.collect()) == [(1, 1, 3, ends[0]), (2, 0, 0, None)]
+    assert "sha2(" in found._jdf.queryExecution().optimizedPlan().toString()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from travelfeat.functions.dates import epoch_millis_to_date, lead_bucket, utc_date
 from travelfeat.functions.lob import normalise_lob
-from travelfeat.functions.rows import distinct_rows
+from travelfeat.functions.rows import distinct_rows, row_digest
 from travelfeat.functions.stats import nearest_rank_quantiles
 from travelfeat.functions.text import status_norm
 from travelfeat.functions.dates import date_lit
@@ -175,10 +175,13 @@ def search_to_booking_match(bookings: DataFrame, search: DataFrame, days: int =
     """Per confirmed booking: matching searches of the same user and sector in
     the ``days`` before booking.
 
-    Searches are de-duplicated and collapsed per (user, sector, visit time);
-    bookings are copied to the visit days they can match and joined on
-    (user, sector, visit day), so each join key holds one user-sector-day.
+    Bookings and searches meet on user, sector and a span of ``days`` days, of
+    which a booking can match two. A search is carried along as a digest of its
+    whole row, which tells repeated rows from others.
     """
+    def span(time):
+        return F.floor(F.unix_date(utc_date(time)) / days)
+
     b = (bookings.dropDuplicates(["booking_id"])
          .where((status_norm(F.col("status")) == "CONFIRMED")
                 & F.col("source_city").isNotNull() & F.col("destination_city").isNotNull())
@@ -186,19 +189,15 @@ def search_to_booking_match(bookings: DataFrame, search: DataFrame, days: int =
                  F.col("destination_city").alias("destination"), "booked_at"))
     source, destination = first_two_pieces(F.col("minimal_sc"))
     lo = F.col("booked_at") - F.make_interval(days=F.lit(days))
-    b_days = b.withColumn("__day", F.explode(F.sequence(utc_date(lo), utc_date(F.col("booked_at")))))
-    # Searches that no booking can match leave before the costly comparison of whole rows.
-    near = b_days.select("uuid", "source", "destination", "__day").distinct()
-    searched = search.join(near, (search["uuid"] == near["uuid"]) & (source == near["source"])
-                           & (destination == near["destination"])
-                           & (utc_date(search["min_visit_start_time"]) == near["__day"]), "left_semi")
-    s = (distinct_rows(searched)
-         .select("uuid", source.alias("source"), destination.alias("destination"),
-                 "min_visit_start_time")
-         .groupBy("uuid", "source", "destination", "min_visit_start_time")
-         .agg(F.count(F.lit(1)).alias("__n"))
-         .withColumn("__day", utc_date(F.col("min_visit_start_time"))))
-    matched = (b_days.join(s, ["uuid", "source", "destination", "__day"])
+    meeting = ["uuid", "source", "destination", "__span"]
+    b_spans = b.withColumn("__span", F.explode(F.sequence(span(lo), span(F.col("booked_at")))))
+    searches = row_digest(search.where(F.col("min_visit_start_time").isNotNull() & destination.isNotNull())).select(
+        "uuid", source.alias("source"), destination.alias("destination"), span(F.col("min_visit_start_time")).alias("__span"),
+        "min_visit_start_time", F.unhex("row_digest").alias("row_digest"))
+    # Searches that no booking can match leave before they are compared.
+    s = (searches.join(b_spans.select(*meeting), meeting, "left_semi").distinct()
+         .groupBy(*meeting, "min_visit_start_time").agg(F.count(F.lit(1)).alias("__n")))
+    matched = (b_spans.join(s, meeting)
                .where((F.col("min_visit_start_time") >= lo)
                       & (F.col("min_visit_start_time") <= F.col("booked_at"))))
     per_booking = matched.groupBy("booking_id").agg(
