@@ -79,4 +79,5 @@ def test_daily_sketches_merge_into_distinct_users_of_all_days(spark, sf001):
 
 def test_trends_move_searches_three_times(spark):
     """By user and day, by user, and by location, lob and day; no search is copied to other days."""
-    assert times_moved(sector_trend_build(searches(spark, FIRST))) == 3
+    feed = searches(spark, FIRST).withColumns({"minimal_sc": F.concat("uuid", F.lit("::B")), "profile_type": F.col("lob_name")})
+    assert times_moved(sector_trend_build(feed)) == 3
