@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from travelfeat.operators.asof import join_as_of
 from travelfeat.operators.attributes import ATTRIBUTES, last_known_attributes
-from travelfeat.plans.service import FeatureService, ServedView, features_at
+from travelfeat.plans.service import FeatureService, ServedView, _rows_asked_for, features_at
 from travelfeat.sources.online import publish_changes, read_published
 from travelfeat.sources.sinks import write_partitions
 from travelfeat.sources.tables import USER_ATTRIBUTES
@@ -88,3 +88,9 @@ def test_only_changed_keys_are_published_again(spark, tmp_path):
     for n in range(16):
         publish_changes(spark.createDataFrame([("c", n, {})], kind), path, ["k"])
     assert list(map(tuple, read_published(spark, path, ["k"]).collect())) == [("c", 15, {})]
+
+
+def test_stored_rows_of_users_who_are_not_asked_for_leave_first(spark):
+    stored = spark.range(1000).selectExpr("cast(id as string) uuid", "'P' profile_type", "id feature")
+    asked = spark.createDataFrame([("7", "P"), ("7", "P"), ("5000", "P"), (None, "P")], "uuid string, profile_type string")
+    assert [r.feature for r in _rows_asked_for(stored, asked, ["uuid", "profile_type"]).collect()] == [7]

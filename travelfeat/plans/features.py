@@ -218,7 +218,7 @@ class FeatureView:
         if len(days) > 1:
             inputs = self.prepare(inputs)
         for day in days:
-            write_partitions(self.run(inputs, day), path, self.timestamp_col, [day])
+            write_partitions(self.run(inputs, day), path, self.timestamp_col, [day], gathered=True)
 
     def publish(self, inputs, run_date, path: str) -> dict[str, int]:
         """Bring the view's online lookup table to the rows of ``run_date``; how many keys were added, changed and removed."""

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from travelfeat.operators.asof import join_as_of
+from travelfeat.session import materialize
 from travelfeat.sources.online import publish_changes
 from travelfeat.sources.sinks import current_partitions, read_partitions
 
+# Up to this many keys, those that are asked for are sent to all tasks, 8 bytes each.
+FEW_KEYS = 5_000_000
 ENTITY = ["uuid", "profile_type", "lob"]
 
 
@@ -60,6 +63,14 @@ class FeatureService:
         return publish_changes(self.to_frame(), path, self.views[0].keys)
 
 
+def _rows_asked_for(stored: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+    """Leave out rows of other keys before the wide rows are sorted. Keys are compared by a hash, so a few others may stay."""
+    wanted = materialize(asked.select(F.xxhash64(*keys).alias("__key")).distinct(), "asked-keys")
+    if wanted.count() > FEW_KEYS:
+        return stored
+    return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("__key"), "left_semi")
+
+
 def features_at(spark: SparkSession, path: str, asked: DataFrame, keys: list[str], time: str = "event_time",
                 columns: list[str] | None = None, max_age_days: int = 7) -> DataFrame:
     """Add the stored features that were known at each row's ``time`` to ``asked``, and ``feature_age`` in days.
@@ -72,5 +83,6 @@ def features_at(spark: SparkSession, path: str, asked: DataFrame, keys: list[str
     days = {row[0] for row in asked.select("date_part").distinct().collect() if row[0]}  # a calendar at most
     needed = {str(day - timedelta(days=age)) for day in days for age in range(max_age_days + 1)}
     stored = read_partitions(spark, path, "date_part", only=needed & current_partitions(spark, path).keys())
+    stored = _rows_asked_for(stored, asked, keys)
     columns = columns or [c for c in stored.columns if c not in {*keys, "date_part", *asked.columns}]
     return join_as_of(asked, stored, keys, columns, max_age_days=max_age_days, age="feature_age").drop("date_part")
