@@ -43,12 +43,13 @@ def last_known_attributes(attributes: DataFrame, run_date=RUN_DATE, max_age_days
 
     ``last_recency`` counts days up to its own snapshot, so its age is added.
     Later snapshots change nothing. An attribute without a valid value within
-    ``max_age_days`` is null and has no age.
+    ``max_age_days`` is null and has no age. Rows are moved to their user
+    first, and so sorted once, not before and after.
     """
     run = date_lit(as_date(run_date))
     recent = attributes.where((F.col("date_part") <= run) & (F.col("date_part") >= F.date_sub(run, max_age_days)))
     valid = recent.select(*USER, "date_part", *[valid_attribute(name).alias(name) for name in ATTRIBUTES])
-    found = valid.groupBy(*USER).agg(*[
+    found = valid.repartition(*USER).groupBy(*USER).agg(*[
         F.max(F.when(F.col(name).isNotNull(), F.struct("date_part", F.col(name).alias("value")))).alias(name)
         for name in ATTRIBUTES])
     ages = {name: F.datediff(run, F.col(name).getField("date_part")) for name in ATTRIBUTES}

@@ -94,15 +94,12 @@ def split_sector(minimal_sc, depth_struct):
     return source, destination
 
 
-def flight_rows(scoped: DataFrame, lob: str = "df") -> DataFrame:
-    """Scoped rows of one lob split into sectors, with every column later steps use.
-
-    Only rows whose source and destination are both known and differ stay.
-    """
+def sector_columns(scoped: DataFrame) -> DataFrame:
+    """Scoped rows of all lobs, their nested columns replaced by the sector, trip and page-view columns that later steps use."""
     sc = F.col("max_depth_sc")
     source, destination = split_sector(F.col("minimal_sc"), sc)
-    rows = scoped.where(F.lower("lob_name") == lob).select(
-        "uuid", "profile_type", "date_part", "minimal_sc", "min_visit_start_time",
+    return scoped.select(
+        "uuid", "profile_type", "lob_name", "date_part", "minimal_sc", "min_visit_start_time",
         source.alias("source"), destination.alias("destination"),
         sc.getField("pax_adult").alias("pax_adult"), sc.getField("pax_child").alias("pax_child"),
         sc.getField("from_date").alias("from_date"), sc.getField("to_date").alias("to_date"),
@@ -110,8 +107,20 @@ def flight_rows(scoped: DataFrame, lob: str = "df") -> DataFrame:
         "hit_counts", "max_funnel_depth",
         *[c.alias(n) for n, c in funnel_pageviews(F.col("total_funnel_counts")).items()],
         booked_flag(F.col("total_bookings")).alias("if_booked"))
-    return rows.where(F.col("source").isNotNull() & F.col("destination").isNotNull()
-                      & (F.col("source") != F.col("destination")))
+
+
+def rows_with_sector(rows: DataFrame, lob: str = "df") -> DataFrame:
+    """Rows of one lob, taken from ``sector_columns``, whose source and destination are both known and differ."""
+    return rows.where((F.lower("lob_name") == lob) & F.col("source").isNotNull() & F.col("destination").isNotNull()
+                      & (F.col("source") != F.col("destination"))).drop("lob_name")
+
+
+def flight_rows(scoped: DataFrame, lob: str = "df") -> DataFrame:
+    """Scoped rows of one lob split into sectors, with every column later steps use.
+
+    Only rows whose source and destination are both known and differ stay.
+    """
+    return rows_with_sector(sector_columns(scoped), lob)
 
 
 def context_split(flights: DataFrame) -> DataFrame:
@@ -119,13 +128,12 @@ def context_split(flights: DataFrame) -> DataFrame:
                           "min_visit_start_time", "source", "destination")
 
 
-def _sector_first_booking(df: DataFrame, booked: str) -> DataFrame:
-    """Per (uuid, source, destination): earliest booked visit time, and whether a
-    booked row has no time (such rows sort first, so they flag the whole sector)."""
+def _first_booking(booked: str) -> dict:
+    """Aggregates of a sector: earliest booked visit time, and whether a booked
+    row has no time (such rows sort first, so they flag the whole sector)."""
     t = F.col("min_visit_start_time")
-    return df.groupBy(*SECTOR).agg(
-        F.min(F.when(F.col(booked) == 1, t)).alias("__first_booked"),
-        F.max(F.when((F.col(booked) == 1) & t.isNull(), F.lit(1))).alias("__booked_untimed"))
+    return {"__first_booked": F.min(F.when(F.col(booked) == 1, t)),
+            "__booked_untimed": F.max(F.when((F.col(booked) == 1) & t.isNull(), F.lit(1)))}
 
 
 def _sector_flag():
@@ -145,7 +153,7 @@ def booked_flags(flights: DataFrame) -> DataFrame:
     if a row of the same context and the same visit time is booked; only
     booked contexts are looked up.
     """
-    firsts = _sector_first_booking(flights, "if_booked")
+    firsts = flights.groupBy(*SECTOR).agg(*[column.alias(name) for name, column in _first_booking("if_booked").items()])
     moment = [*CONTEXT, "min_visit_start_time"]
     booked = flights.where("if_booked = 1").select(*[F.col(c).alias(f"__{c}") for c in moment]).distinct()
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in moment])
@@ -162,17 +170,18 @@ def context_rollup(flights: DataFrame) -> DataFrame:
 
     Rows sharing a context and a visit time are collapsed first; both flags
     are constant on such a group, so the flags are derived on the collapsed
-    rows and the final roll-up sums partial sums.
+    rows and the final roll-up sums partial sums. Every step groups by the
+    sector and more, so rows are moved once, to their sector, and sorted once.
     """
     t = "min_visit_start_time"
-    collapsed = flights.groupBy(*CONTEXT, t, "profile_type").agg(
+    collapsed = flights.repartition(*SECTOR).groupBy(*CONTEXT, t, "profile_type").agg(
         F.sum("hit_counts").alias("hit_counts"),
         F.max("max_funnel_depth").alias("max_funnel_depth"),
         *[F.sum(c).alias(c) for c in PAGEVIEWS],
         F.max("if_booked").alias("__booked"))
-    same_time = Window.partitionBy(*CONTEXT, t)
-    flagged = (collapsed.withColumn("if_booked_sc", F.max("__booked").over(same_time))
-               .join(_sector_first_booking(collapsed, "__booked"), SECTOR, "left")
+    sector = Window.partitionBy(*SECTOR)
+    flagged = (collapsed.withColumn("if_booked_sc", F.max("__booked").over(Window.partitionBy(*CONTEXT, t)))
+               .withColumns({name: column.over(sector) for name, column in _first_booking("__booked").items()})
                .withColumn("if_booked_sector", _sector_flag()))
     rolled = flagged.groupBy(*TRIP_KEY, "if_booked_sc", "if_booked_sector").agg(
         F.sum("hit_counts").alias("hit_counts"),
@@ -244,7 +253,7 @@ def max_hit_trip(trips: DataFrame) -> DataFrame:
 
 
 def user_funnel_totals(rollup: DataFrame) -> DataFrame:
-    """Per user, page-view totals over all flight contexts, booked or open."""
+    """Per user, page-view totals over all flight contexts, booked or open; flight rows give the same totals as their roll-up."""
     return rollup.groupBy(*USER).agg(
         *[F.sum(c).cast("int").alias(f"total_{c}") for c in PAGEVIEWS])
 
@@ -252,8 +261,12 @@ def user_funnel_totals(rollup: DataFrame) -> DataFrame:
 def lob_entropy_mode(scoped: DataFrame) -> DataFrame:
     """Per user, entropy (nats) of searched lobs over all scoped rows and the usual lob."""
     users = scoped.select(*USER).distinct()
-    stats = entropy_and_mode(scoped, USER, F.lower("lob_name"), "entropy_lobs", "most_common_lob")
-    return users.join(stats, USER, "left").select(*USER, "entropy_lobs", "most_common_lob")
+    return users.join(lob_spread(scoped), USER, "left").select(*USER, "entropy_lobs", "most_common_lob")
+
+
+def lob_spread(scoped: DataFrame) -> DataFrame:
+    """The columns of ``lob_entropy_mode`` for users with a known lob."""
+    return entropy_and_mode(scoped, USER, F.lower("lob_name"), "entropy_lobs", "most_common_lob")
 
 
 def destination_tier(trips: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -266,10 +279,13 @@ def destination_tier(trips: DataFrame, tiers: DataFrame) -> DataFrame:
 
 
 def search_trip_features(flights: DataFrame, trips: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Per user with a flight context: trip count, entropies of sources,
-    destinations and date pairs over open trips, and the usual destination tier.
-    Users without open trips keep nulls in every column."""
-    users = flights.select(*USER).distinct()
+    """``trip_diversity`` per user with a flight context; users without open trips keep nulls in every column."""
+    return flights.select(*USER).distinct().join(trip_diversity(trips, tiers), USER, "left")
+
+
+def trip_diversity(trips: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per user with an open trip: trip count, entropies of sources, destinations
+    and date pairs over open trips, and the usual destination tier."""
     tiered = destination_tier(trips, tiers)
     dates = F.concat_ws(":", F.col("from_date").cast("string"), F.col("to_date").cast("string"))
     stats = multi_entropy(
@@ -278,13 +294,12 @@ def search_trip_features(flights: DataFrame, trips: DataFrame, tiers: DataFrame)
                 "entropy_destination_active_search": F.col("destination"),
                 "entropy_dates_active_search": dates},
         modes={"destination_tier_active_search": F.col("destination_tier")})
-    stats = stats.select(
+    return stats.select(
         *USER,
         F.col("__n_entropy_dates_active_search").cast("bigint").alias("count_trips_active_search"),
         "entropy_source_active_search", "entropy_destination_active_search",
         "entropy_dates_active_search",
         F.col("destination_tier_active_search").cast("int").alias("destination_tier_active_search"))
-    return users.join(stats, USER, "left")
 
 
 def lead_time_bucket(cohort_users: DataFrame, trips: DataFrame, run_date=RUN_DATE) -> DataFrame:

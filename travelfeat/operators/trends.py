@@ -50,6 +50,11 @@ def cross_lob_probs(users: DataFrame, transition: DataFrame) -> DataFrame:
     data bounded by the lob vocabulary squared; adaptive execution broadcasts
     it at run time once its measured size is known to be small.
     """
+    return users.join(cross_lob_maps(users, transition), ["lob", "last_searched_lobs"], "left")
+
+
+def cross_lob_maps(users: DataFrame, transition: DataFrame) -> DataFrame:
+    """The map of ``cross_lob_probs`` for each distinct (lob, last_searched_lobs) of ``users``."""
     combos = users.select("lob", "last_searched_lobs").where(
         F.col("last_searched_lobs").isNotNull()).distinct()
     searched = (combos.select("lob", "last_searched_lobs",
@@ -59,11 +64,10 @@ def cross_lob_probs(users: DataFrame, transition: DataFrame) -> DataFrame:
     matched = searched.join(trans, "a")
     k = matched.groupBy("lob", "last_searched_lobs").agg(F.count_distinct("a").alias("__k"))
     sums = matched.groupBy("lob", "last_searched_lobs", "next_lob").agg(F.sum("prob").alias("__p"))
-    maps = (sums.join(k, ["lob", "last_searched_lobs"])
+    return (sums.join(k, ["lob", "last_searched_lobs"])
             .groupBy("lob", "last_searched_lobs")
             .agg(F.map_from_entries(F.collect_list(
                 F.struct("next_lob", F.col("__p") / F.col("__k")))).alias("cross_lob_probs")))
-    return users.join(maps, ["lob", "last_searched_lobs"], "left")
 
 
 def sector_trend_build(search: DataFrame, days: int = TREND_DAYS) -> DataFrame:

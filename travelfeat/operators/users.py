@@ -25,10 +25,14 @@ TEXT_INT_COLUMNS = ["common_pax_adult", "common_pax_child", "common_pax_infant",
                     "user_type", "notification_enabled"]
 
 
+def snapshot_rows(profiles: DataFrame, run_date=RUN_DATE, lob: str = "df") -> DataFrame:
+    """Full profile rows of the run date for one lob (exact match), repeats included."""
+    return profiles.where((F.col("date_part") == date_lit(as_date(run_date))) & (F.col("lob") == lob))
+
+
 def users_scope_rows(profiles: DataFrame, run_date=RUN_DATE, lob: str = "df") -> DataFrame:
-    """Full profile rows of the run date for one lob (exact match), repeats once."""
-    rows = profiles.where((F.col("date_part") == date_lit(as_date(run_date))) & (F.col("lob") == lob))
-    return distinct_rows(rows)
+    """``snapshot_rows``, repeats once."""
+    return distinct_rows(snapshot_rows(profiles, run_date, lob))
 
 
 def users_scope(profiles: DataFrame, run_date=RUN_DATE) -> DataFrame:

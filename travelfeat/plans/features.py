@@ -67,7 +67,10 @@ EXTRA_COLUMNS = [
 
 @dataclass
 class FeatureInputs:
-    """Input tables of the view (already read, not yet filtered); ``booked_days`` comes from ``confirmed_by_day``."""
+    """Input tables of the view (already read, not yet filtered); ``booked_days`` comes from ``confirmed_by_day``.
+
+    ``scoped`` may hold the ``scoped_searches`` of a time that covers the windows of all run dates.
+    """
     search: DataFrame
     profiles: DataFrame
     city_countries: DataFrame
@@ -75,10 +78,13 @@ class FeatureInputs:
     sector_trends: DataFrame
     booked_days: DataFrame
     attributes: DataFrame
+    scoped: DataFrame | None = None
 
-    def for_many_days(self) -> FeatureInputs:
-        """The same inputs, with the bookings of all days counted once instead of anew for each run date."""
-        return replace(self, booked_days=materialize(self.booked_days, "booked-days"))
+    def for_many_days(self, days: list[_dt.date]) -> FeatureInputs:
+        """The same inputs, with bookings counted and searches scoped once instead of anew for each of ``days``."""
+        searched = {day for run in days for day in days_between(*S.window_bounds(run))}
+        return replace(self, booked_days=materialize(self.booked_days, "booked-days"),
+                       scoped=scoped_searches(self.search.where(F.col("date_part").isin(searched)), max(days), min(searched)))
 
 
 def one_country_per_city(mapper: DataFrame) -> DataFrame:
@@ -95,29 +101,34 @@ def one_version_per_user(rows: DataFrame) -> DataFrame:
     others = [c for c in rows.columns if c not in keys]
     comparable, columns = row_key_columns(rows)
     latest = F.max_by(F.struct(*others), F.struct("app_age", F.xxhash64(*columns)))
-    return comparable.groupBy(*keys).agg(latest.alias("version")).select(*keys, "version.*").select(*rows.columns)
+    return comparable.repartition(*ENTITY_KEYS).groupBy(*keys).agg(latest.alias("version")).select(*keys, "version.*").select(*rows.columns)
 
 
 def search_features(search: DataFrame, tiers: DataFrame, run_date, start_date=None, lob: str = "df") -> DataFrame:
-    """All per-user search features of the window, one row per (uuid, profile_type).
+    """All per-user search features of the window, one row per (uuid, profile_type)."""
+    return features_of_searches(scoped_searches(search, run_date, start_date), tiers, lob)
+
+
+def scoped_searches(search: DataFrame, run_date, start_date=None) -> DataFrame:
+    """The scoped rows of [start_date, run_date) with the columns that search features use, written once to shared storage."""
+    return materialize(S.sector_columns(S.search_scope(search, run_date, start_date)), "scoped")
+
+
+def features_of_searches(scoped: DataFrame, tiers: DataFrame, lob: str = "df") -> DataFrame:
+    """All per-user features of ``scoped_searches``, one row per (uuid, profile_type).
 
     Every part is an aggregation keyed by (uuid, profile_type), so the joins
-    between them line up on the same hash partitioning. The scoped rows, the
-    roll-up and the trips feed several branches each, so they are written
-    once to shared storage instead of being computed once per branch.
+    between them line up on the same hash partitioning. The trips feed two
+    branches, so they are written once to shared storage too.
     """
-    scoped = materialize(S.search_scope(search, run_date, start_date), "scoped")
-    flights = S.flight_rows(scoped, lob)
-    rollup = materialize(S.context_rollup(flights), "rollup")
-    trips = materialize(S.open_trips(rollup), "trips")
-    lobs = S.lob_entropy_mode(scoped)
+    flights = S.rows_with_sector(scoped, lob)
+    trips = materialize(S.open_trips(S.context_rollup(flights)), "trips")
     activity = search_activity_counts(scoped)
-    totals = S.user_funnel_totals(rollup)
-    trip_stats = S.search_trip_features(flights, trips, tiers)
     best = S.max_hit_trip(trips).drop("count_trips_active_search")
-    out = (lobs.join(activity, ENTITY_KEYS, "left")
-           .join(totals, ENTITY_KEYS, "left")
-           .join(trip_stats, ENTITY_KEYS, "left")
+    out = (activity.join(S.lob_spread(scoped), ENTITY_KEYS, "left")
+           .select(*ENTITY_KEYS, "entropy_lobs", "most_common_lob", *[c for c in activity.columns if c not in ENTITY_KEYS])
+           .join(S.user_funnel_totals(flights), ENTITY_KEYS, "left")
+           .join(S.trip_diversity(trips, tiers), ENTITY_KEYS, "left")
            .join(best, ENTITY_KEYS, "left"))
     trip_fields = [c for _, c, _ in S.ACTIVE_SEARCH_COLUMNS]
     return out.withColumn(
@@ -132,10 +143,14 @@ def user_features_0_1(inputs: FeatureInputs, run_date=S.RUN_DATE, start_date=Non
 
     Profile enrichment (home tier, lob one-hot, fills, trend and cross-lob
     maps) is joined with the search features of [start_date, run_date), the
-    booking features and each user attribute's last known value.
+    booking features and each user attribute's last known value. User rows
+    are wide, so they are moved once, to their (uuid, profile_type), and all
+    else comes to them: either by these keys or as a table small enough to
+    send to all tasks.
     """
     run = as_date(run_date)
-    users = one_version_per_user(U.users_scope_rows(inputs.profiles, run, lob))
+    snapshot = U.snapshot_rows(inputs.profiles, run, lob)
+    users = one_version_per_user(snapshot)
     mapper = one_country_per_city(U.city_country_mapper(inputs.city_countries))
     enriched = U.home_location_tier(users, mapper, inputs.city_tiers)
     fills = U.recency_fill_columns()
@@ -146,11 +161,17 @@ def user_features_0_1(inputs: FeatureInputs, run_date=S.RUN_DATE, start_date=Non
     first, last = S.window_bounds(run, start_date)
     transition = TR.lob_transition(inputs.search.where(
         (F.col("date_part") >= date_lit(first)) & (F.col("date_part") < date_lit(last))))
-    enriched = TR.cross_lob_probs(enriched, transition)
-    feats = search_features(inputs.search, inputs.city_tiers, run, start_date, lob)
-    value = B.booking_value_3m(users, inputs.booked_days, run)
+    # Stored, the maps have a known size when the join is planned.
+    maps = materialize(TR.cross_lob_maps(snapshot, transition), "cross-lob")
+    enriched = enriched.join(maps, ["lob", "last_searched_lobs"], "left")
+    if inputs.scoped is None:
+        scoped = scoped_searches(inputs.search, run, start_date)
+    else:
+        scoped = inputs.scoped.where((F.col("date_part") >= date_lit(first)) & (F.col("date_part") < date_lit(last)))
+    feats = features_of_searches(scoped, inputs.city_tiers, lob)
     of_lob = B.days_since_booking_of_lob(inputs.booked_days, lob, run)
-    joined = (enriched.join(feats, ENTITY_KEYS, "left").join(value, ENTITY_KEYS, "left").join(of_lob, "uuid", "left")
+    value = B.booking_value_3m(snapshot, inputs.booked_days, run).join(of_lob, "uuid", "left")
+    joined = (enriched.join(feats, ENTITY_KEYS, "left").join(value, ENTITY_KEYS, "left")
               .join(last_known_attributes(inputs.attributes, run), ENTITY_KEYS, "left"))
     from_date = F.col("from_date_active_search")
     ap = F.datediff(epoch_millis_to_date(from_date), F.col("date_part"))
@@ -194,7 +215,7 @@ def days_between(start, end) -> list[_dt.date]:
 class FeatureView:
     """A named daily feature function and the table it is stored in.
 
-    ``prepare`` gets the inputs before several days are computed, to do once what all of them need.
+    ``prepare`` gets the inputs and the days before several days are computed, to do once what all of them need.
     """
     name: str
     compute: Callable[..., DataFrame]
@@ -202,7 +223,7 @@ class FeatureView:
     timestamp_col: str = "date_part"
     online: bool = False
     description: str = ""
-    prepare: Callable = lambda inputs: inputs
+    prepare: Callable = lambda inputs, days: inputs
 
     def run(self, inputs, run_date) -> DataFrame:
         """Compute one day without storing it."""
@@ -216,9 +237,9 @@ class FeatureView:
 
     def _store(self, inputs, days: list[_dt.date], path: str) -> None:
         if len(days) > 1:
-            inputs = self.prepare(inputs)
+            inputs = self.prepare(inputs, days)
         for day in days:
-            write_partitions(self.run(inputs, day), path, self.timestamp_col, [day], gathered=True)
+            write_partitions(self.run(inputs, day), path, self.timestamp_col, [day], alone=True)
 
     def publish(self, inputs, run_date, path: str) -> dict[str, int]:
         """Bring the view's online lookup table to the rows of ``run_date``; how many keys were added, changed and removed."""
