@@ -59,3 +59,17 @@ def test_user_rows_of_the_view_are_moved_once(spark):
     plan = jobs.USER_0_1.run(made_up_inputs(spark, [day]), day)._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert moved and not any("last_searched_lobs" in line.split("ENSURE_REQUIREMENTS")[0] for line in moved)
+
+
+def test_missing_days_of_a_stored_view_share_their_searches(spark, monkeypatch):
+    days = [dt.date(2026, 2, 26), dt.date(2026, 2, 27), dt.date(2026, 2, 28)]
+    inputs = made_up_inputs(spark, days)
+    path = f"{table_root(spark)}/history-{uuid.uuid4().hex}"
+    jobs.USER_0_1.backfill(inputs, days[1], days[1], path)
+    scope, calls = S.search_scope, []
+    monkeypatch.setattr(S, "search_scope", lambda *args: calls.append(args) or scope(*args))
+    jobs.USER_0_1.complete(spark, inputs, days[0], days[2], path)
+    assert len(calls) == 1
+    hits = {(r.date_part, r.uuid): r.hit_counts for r in FV.historical_features(spark, path, days[0]).collect()}
+    assert hits == {(day, user): n for day, counts in zip(days, [(9, 2, None), (4, 7, None), (4, 7, None)])
+                    for user, n in zip(("u1", "u2", "u3"), counts)}
